@@ -63,13 +63,13 @@ def count_by_request(generated: DataFrame, key: str = "value", method: str = "me
     Each method's aggregate only sees the rows of requests that chose it (other rows are null
     to it), so one aggregation serves a mix of methods.
     """
+    from keycount.operators.exact import exact_beside
+
     k = F.col(key)
     m = F.col(method)
-    parts = {t: technique_aggregate(t, F.when(m == t, k)) for t in ("observed", "sketch", "approx")}
-    exact = F.count_distinct(F.when(m.isin("frequencies", "exact"), F.struct(k)))
-    agg = generated.groupBy("request_id", method).agg(
-        *[v.alias(f"_{t}") for t, v in parts.items()], exact.alias("_exact")
-    )
+    parts = {f"_{t}": technique_aggregate(t, F.when(m == t, k)) for t in ("observed", "sketch", "approx")}
+    exact = {"_exact": F.count_distinct(F.when(m.isin("frequencies", "exact"), F.struct(k)))}
+    agg = exact_beside(generated, ["request_id", method], exact, parts)
     result = (
         F.when(m == "observed", F.col("_observed"))
         .when(m == "sketch", F.col("_sketch"))
@@ -87,10 +87,16 @@ def method_comparison(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFr
     """
     by = list(by)
     k = F.col(key)
-    grouped = df.groupBy(*by).agg(
-        distinct_non_null(k).alias("exact"),
-        F.coalesce(F.approx_count_distinct(k, DEFAULT_RSD), F.lit(0)).cast("bigint").alias("approx"),
-        estimate_of(k, SKETCH_PRECISION).alias("sketch"),
+    from keycount.operators.exact import exact_beside
+
+    grouped = exact_beside(
+        df,
+        by,
+        {"exact": distinct_non_null(k)},
+        {
+            "approx": F.coalesce(F.approx_count_distinct(k, DEFAULT_RSD), F.lit(0)).cast("bigint"),
+            "sketch": estimate_of(k, SKETCH_PRECISION),
+        },
     )
     classic = registers.corrected_estimate(df, key, by).withColumnRenamed("corrected", "classic")
     if by:

@@ -99,3 +99,18 @@ def key_column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("distinct_non_null").cast("bigint").alias("distinct_non_null"),
         F.col("distinct_with_null").cast("bigint").alias("distinct_with_null"),
     )
+
+
+def exact_beside(df: DataFrame, by: Sequence[str], exact_aggs: dict, other_aggs: dict) -> DataFrame:
+    """Distinct counts and other aggregates (sketches, row counts) per group, as one table.
+
+    Spark plans a distinct count mixed with other aggregates by grouping on the distinct key
+    first, which would hold one sketch buffer per distinct key.  The two kinds therefore run as
+    separate aggregations whose small per-group results are joined on the group.
+    """
+    by = _cols(by)
+    exact_part = df.groupBy(*by).agg(*[c.alias(n) for n, c in exact_aggs.items()])
+    other_part = df.groupBy(*by).agg(*[c.alias(n) for n, c in other_aggs.items()])
+    if by:
+        return other_part.join(exact_part, on=by, how="full")
+    return other_part.withColumn("_g", F.lit(1)).join(exact_part.withColumn("_g", F.lit(1)), on="_g").drop("_g")

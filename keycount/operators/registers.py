@@ -15,20 +15,28 @@ from keycount.functions import classic_hll as hll
 from keycount.functions.hashing import hash32
 
 
+def register_rows(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """Registers per group, plus a row with null ``idx`` for each group that has null keys.
+
+    The null-index row adds nothing to an estimate (it is not counted as a register), so the
+    estimators take this table as it is.  The hash is computed once per row in its own
+    projection, and each task pre-aggregates to at most ``m`` rows per group.
+    """
+    by = list(by)
+    hashed = df.select(*by, hash32(F.col(key).cast("string")).alias("_h"))
+    h = F.col("_h")
+    ranked = hashed.select(*by, hll.register_index(h).alias("idx"), hll.register_rank(h).alias("rnk"))
+    return ranked.groupBy(*by, "idx").agg(F.max("rnk").alias("rnk"))
+
+
 def classic_registers(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Registers of the non-null keys per group of ``by``.
+    """Registers of the non-null keys per group of ``by`` (a sparse table).
 
-    A group whose keys are all null keeps one row with ``idx`` and ``rnk`` null, so estimates
-    still report it (as 0).
+    A group whose keys are all null keeps one row with ``idx`` and ``rnk`` null, so it is still
+    reported (its estimate is 0).
     """
     by = list(by)
-    h = hash32(F.col(key).cast("string"))
-    hashed = df.select(
-        *by,
-        hll.register_index(h).alias("idx"),
-        hll.register_rank(h).alias("rnk"),
-    )
-    regs = hashed.groupBy(*by, "idx").agg(F.max("rnk").alias("rnk"))
+    regs = register_rows(df, key, by)
     w = Window.partitionBy(*by) if by else Window.partitionBy()
     filled = regs.withColumn("_filled", F.count("idx").over(w))
     return filled.where(F.col("idx").isNotNull() | (F.col("_filled") == 0)).select(
@@ -59,13 +67,13 @@ def estimates(registers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def raw_estimate(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``empty_registers`` and the harmonic-mean estimate, rounded down."""
-    e = estimates(classic_registers(df, key, by), by)
+    e = estimates(register_rows(df, key, by), by)
     return e.select(*by, "empty_registers", hll.floor_long(F.col("raw")).alias("raw_estimate"))
 
 
 def corrected_estimate(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: the range-corrected estimate, rounded down (0 for an all-null group)."""
-    e = estimates(classic_registers(df, key, by), by)
+    e = estimates(register_rows(df, key, by), by)
     return e.select(*by, hll.floor_long(F.col("corrected")).alias("corrected"))
 
 

@@ -119,11 +119,12 @@ def _whole():
 
 def precision_sweep(df: DataFrame, key: str, precisions: Sequence[int] = tuple(range(MIN_PRECISION, MAX_PRECISION + 1))) -> DataFrame:
     """Exact distinct count beside a sketch estimate at each precision, from one scan."""
+    from keycount.operators.exact import exact_beside
+
     k = F.col(key)
-    aggs = [F.count_distinct(k).alias("exact")] + [
-        estimate_of(k, check_precision(p)).alias(f"p{p}") for p in precisions
-    ]
-    wide = df.agg(*aggs)
+    wide = exact_beside(
+        df, (), {"exact": F.count_distinct(k)}, {f"p{p}": estimate_of(k, check_precision(p)) for p in precisions}
+    )
     rows = F.explode(
         F.array(*[F.struct(F.lit(p).alias("precision"), F.col(f"p{p}").alias("estimate")) for p in precisions])
     )

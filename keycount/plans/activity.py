@@ -60,10 +60,15 @@ def key_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_type_user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event type: rows, exact distinct users and a precision-14 sketch estimate."""
-    return activity(spark, tables_dir).groupBy("event_type").agg(
-        exact.count_rows().cast("bigint").alias("rows"),
-        exact.distinct_non_null(F.col(KEY)).cast("bigint").alias("distinct_users"),
-        sketches.estimate_of(F.col(KEY), 14).alias("users_estimate"),
+    both = exact.exact_beside(
+        activity(spark, tables_dir),
+        ["event_type"],
+        {"distinct_users": exact.distinct_non_null(F.col(KEY))},
+        {"rows": exact.count_rows(), "users_estimate": sketches.estimate_of(F.col(KEY), 14)},
+    )
+    return both.select(
+        "event_type", F.col("rows").cast("bigint").alias("rows"),
+        F.col("distinct_users").cast("bigint").alias("distinct_users"), "users_estimate",
     )
 
 
