@@ -20,10 +20,11 @@ it they fail clearly.  For large key sets use the shuffle-based operators in
 from __future__ import annotations
 
 import hashlib
+import sys
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark import AccumulatorParam
+from pyspark import AccumulatorParam, cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,10 @@ from keycount.operators.frequencies import MASK
 
 DEFAULT_MAX_KEYS = 5_000_000
 
+# The per-partition counting function and its accumulator type travel to executors by value, so
+# the pass works even where this package is installed on the Spark driver only.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class TooManyKeysError(RuntimeError):
     """More distinct keys passed than the configured bound of an exact in-flight metric."""

@@ -51,9 +51,6 @@ USERS_PER_TENANT_DAY = (
     f"FROM activity GROUP BY ALL"
 )
 
-FIRST_DELIVERIES = (
-    "SELECT * FROM activity QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_time) = 1"
-)
 
 ROWS_PER_TENANT_EVENT_TYPE = (
     "SELECT tenant, event_type, count(*)::BIGINT AS rows FROM activity GROUP BY tenant, event_type"

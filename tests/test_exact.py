@@ -100,3 +100,18 @@ def test_count_rows_column_is_bigint(spark):
     df = keys_df(spark)
     assert dict(exact.row_count(df).dtypes)["Count"] == "bigint"
     assert rows(df.select(F.col("k")).where("k = 'a'")) == [("a",), ("a",)]
+
+
+def test_first_delivery_laws(spark):
+    import datetime as dt
+
+    from keycount.operators.dedup import first_delivery
+
+    t = dt.datetime(2026, 3, 2)
+    rows = [(1, t, "a"), (1, t - dt.timedelta(hours=1), "b"), (2, t, "c"), (2, t, "c"), (3, t, None)]
+    df = spark.createDataFrame(rows, "event_id bigint, ingest_time timestamp, detail string")
+    once = first_delivery(df)
+    got = {r["event_id"]: r["detail"] for r in once.collect()}
+    assert got == {1: "b", 2: "c", 3: None}
+    assert once.columns == df.columns
+    assert sorted(map(tuple, first_delivery(once).collect())) == sorted(map(tuple, once.collect()))
