@@ -114,3 +114,25 @@ def exact_beside(df: DataFrame, by: Sequence[str], exact_aggs: dict, other_aggs:
     if by:
         return other_part.join(exact_part, on=by, how="full")
     return other_part.withColumn("_g", F.lit(1)).join(exact_part.withColumn("_g", F.lit(1)), on="_g").drop("_g")
+
+
+def canonical_handle(key: Column) -> Column:
+    """A key's canonical spelling: trimmed of white space, lower-cased, and a ``u<digits>`` handle
+    without zero padding (``' U000123\\t'`` -> ``'u123'``)."""
+    folded = F.lower(F.regexp_replace(key, r"^\s+|\s+$", ""))
+    digits = F.regexp_extract(folded, r"^u0*([0-9]+)$", 1)
+    return F.when(digits != F.lit(""), F.concat(F.lit("u"), digits)).otherwise(folded)
+
+
+def spelling_variants(df: DataFrame, key: str) -> DataFrame:
+    """Per canonical key: how many raw spellings and rows it has (null keys left out).
+
+    Distinct counts treat keys as written, so one user written several ways counts several
+    times; this table sizes that effect.  A hot key collapses per task in the partial step.
+    """
+    k = F.col(key)
+    return (
+        df.where(k.isNotNull())
+        .groupBy(canonical_handle(k).alias("canonical_key"))
+        .agg(F.count_distinct(k).cast("bigint").alias("spellings"), count_rows().cast("bigint").alias("rows"))
+    )

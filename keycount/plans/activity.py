@@ -148,3 +148,8 @@ def count_uniques_activity(spark: SparkSession, tables_dir: str, technique: str
 def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event: its first delivery."""
     return first_delivery(activity(spark, tables_dir))
+
+
+def key_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per canonical user handle: the raw spellings seen and their rows."""
+    return exact.spelling_variants(activity(spark, tables_dir), KEY)

@@ -110,3 +110,11 @@ COUNT_UNIQUES_EXACT = (
     "SELECT 'exact' AS technique, (count(DISTINCT user_key) + max(CASE WHEN user_key IS NULL THEN 1 ELSE 0 END))::BIGINT"
     " AS result FROM activity"
 )
+
+_FOLDED = "lower(regexp_replace(user_key, '^\\s+|\\s+$', '', 'g'))"
+SPELLING_VARIANTS = (
+    f"SELECT CASE WHEN regexp_extract({_FOLDED}, '^u0*([0-9]+)$', 1) <> '' "
+    f"THEN 'u' || regexp_extract({_FOLDED}, '^u0*([0-9]+)$', 1) ELSE {_FOLDED} END AS canonical_key, "
+    "count(DISTINCT user_key)::BIGINT AS spellings, count(*)::BIGINT AS rows "
+    "FROM activity WHERE user_key IS NOT NULL GROUP BY canonical_key"
+)

@@ -115,3 +115,13 @@ def test_first_delivery_laws(spark):
     assert got == {1: "b", 2: "c", 3: None}
     assert once.columns == df.columns
     assert sorted(map(tuple, first_delivery(once).collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_spelling_variants(spark):
+    # Made-up handles: one user written five ways, a service account, a null and an empty key.
+    df = spark.createDataFrame(
+        [("u123",), ("U123",), (" u0123",), ("u000123\t",), ("u123",), ("svc-sync",), ("SVC-sync",), (None,), ("",)],
+        "k string",
+    )
+    got = {r[0]: (r[1], r[2]) for r in exact.spelling_variants(df, "k").collect()}
+    assert got == {"u123": (4, 5), "svc-sync": (2, 2), "": (1, 1)}
