@@ -124,24 +124,39 @@ def batch_ids(df: DataFrame, batch: Column) -> list[str]:
 
 
 def run_batches(store: PartialStore, rows: DataFrame, batch: Column, partial: Callable[[DataFrame], DataFrame],
-                stop_after: int | None = None) -> list[str]:
+                stop_after: int | None = None, select: Callable[[str], Column] | None = None) -> list[str]:
     """Apply every not yet applied batch of ``rows`` in order; returns the ids applied now.
 
+    ``select(batch_id)`` gives the filter of one batch's rows.  It should be a plain range on a
+    stored column (see :func:`ingest_day_range`) so the filter reaches the Parquet scan and each
+    batch reads only the row groups that can hold it; the default compares ``batch`` itself.
     ``stop_after`` applies at most that many batches (a controlled stop, used to resume later).
     """
     done = store.applied()
     applied_now = []
-    tagged = rows.withColumn("_batch", batch.cast("string"))
     for b in batch_ids(rows, batch):
         if b in done:
             continue
         if stop_after is not None and len(applied_now) >= stop_after:
             break
-        store.apply(b, partial(tagged.where(F.col("_batch") == F.lit(b)).drop("_batch")))
+        condition = select(b) if select is not None else (batch.cast("string") == F.lit(b))
+        store.apply(b, partial(rows.where(condition)))
         applied_now.append(b)
     return applied_now
 
 
+def ingest_day_range(ts: str = "ingest_time") -> Callable[[str], Column]:
+    """Filter of one UTC day of ``ts``, as a half-open timestamp range that Parquet can push down."""
+    import datetime as dt
+
+    def select(day: str) -> Column:
+        start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+        end = start + dt.timedelta(days=1)
+        return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))
+
+    return select
+
+
 SKETCH_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("tenant", T.StringType()),
@@ -177,7 +192,7 @@ def build_daily_sketch_store(spark: SparkSession, rows: DataFrame, path: str, pr
                              stop_after: int | None = None) -> DataFrame:
     """Process ``rows`` in batches by UTC ingest date into the daily sketch table at ``path``."""
     store = daily_sketch_store(spark, path, precision)
-    run_batches(store, rows, ingest_day(), daily_partial(precision), stop_after)
+    run_batches(store, rows, ingest_day(), daily_partial(precision), stop_after, ingest_day_range())
     return store.table()
 
 
@@ -212,7 +227,7 @@ def frequency_partial(key: str = "user_key", buckets: int = FREQUENCY_BUCKETS) -
 def build_frequency_table(spark: SparkSession, rows: DataFrame, path: str, stop_after: int | None = None) -> DataFrame:
     """Upsert each UTC ingest day's per-key counts into the frequency table at ``path``."""
     store = frequency_store(spark, path)
-    run_batches(store, rows, ingest_day(), frequency_partial(), stop_after)
+    run_batches(store, rows, ingest_day(), frequency_partial(), stop_after, ingest_day_range())
     return store.table().select("user_key", "n")
 
 
