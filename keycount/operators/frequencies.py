@@ -79,3 +79,22 @@ def frequency_histogram(df: DataFrame, key: str) -> DataFrame:
     return freqs.groupBy(F.col("f").alias("occurrences")).agg(
         F.count(F.lit(1)).cast("bigint").alias("keys")
     )
+
+
+def tally_coverage(tallies: DataFrame, source: DataFrame, source_key: str,
+                   tally: str = "tally", key: str = "key") -> DataFrame:
+    """Per unmasked tally: its distinct keys, how many occur in ``source``, and the share.
+
+    Null stands for the null key on both sides (null-safe match).  Both sides are reduced to
+    distinct keys before the join (each task collapses repeats first), so a key that fills a
+    third of the source is still one row on the join; masked tallies are left out.
+    """
+    usable = tallies.join(masked_tallies(tallies, tally, key), on=tally, how="left_anti")
+    pairs = usable.select(tally, F.col(key).alias("_k")).distinct()
+    seen = source.select(F.col(source_key).alias("_s")).distinct().withColumn("_hit", F.lit(True))
+    matched = pairs.join(seen, pairs["_k"].eqNullSafe(seen["_s"]), "left")
+    out = matched.groupBy(tally).agg(
+        F.count(F.lit(1)).cast("bigint").alias("keys"),
+        F.count("_hit").cast("bigint").alias("present"),
+    )
+    return out.withColumn("coverage", F.col("present").cast("double") / F.col("keys").cast("double"))

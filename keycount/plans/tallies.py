@@ -31,3 +31,10 @@ def register_dump_estimate(spark: SparkSession, tables_dir: str, quarantine_dir:
 def register_dump_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all dumps of each tenant and estimate the tenant's distinct keys."""
     return registers.merged_dump_estimates(read_table(spark, tables_dir, "register_dumps"))
+
+
+def tally_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved (unmasked) tally: the share of its keys that occur in the activity log."""
+    from keycount.sources.tables import activity
+
+    return frequencies.tally_coverage(read_table(spark, tables_dir, "key_tallies"), activity(spark, tables_dir), "user_key")

@@ -36,3 +36,13 @@ TENANT_MERGED_DUMPS = (
     "SELECT names.tenant, dumps, v AS empty_registers, floor(corrected)::BIGINT AS corrected "
     "FROM names JOIN c ON c.g = names.tenant"
 )
+
+TALLY_COVERAGE = (
+    "WITH masked AS (SELECT tally FROM key_tallies GROUP BY tally "
+    "HAVING bool_and(coalesce(key = '***********', false))), "
+    "pairs AS (SELECT DISTINCT tally, key FROM key_tallies WHERE tally NOT IN (SELECT tally FROM masked)), "
+    "seen AS (SELECT DISTINCT user_key FROM activity) "
+    "SELECT tally, count(*)::BIGINT AS keys, "
+    "count(*) FILTER (WHERE EXISTS (SELECT 1 FROM seen WHERE seen.user_key IS NOT DISTINCT FROM pairs.key))::BIGINT AS present, "
+    "present / keys AS coverage FROM pairs GROUP BY tally"
+)

@@ -125,3 +125,13 @@ def test_spelling_variants(spark):
     )
     got = {r[0]: (r[1], r[2]) for r in exact.spelling_variants(df, "k").collect()}
     assert got == {"u123": (4, 5), "svc-sync": (2, 2), "": (1, 1)}
+
+
+def test_tally_coverage(spark):
+    tallies = spark.createDataFrame(
+        [("t1", "a", 1), ("t1", "a", 2), ("t1", "z", 1), ("t1", None, 1), ("t2", "*" * 11, 3), ("t3", "b", 0)],
+        "tally string, key string, n bigint",
+    )
+    source = spark.createDataFrame([("a",), ("a",), (None,), ("c",)], "user_key string")
+    got = {r["tally"]: (r["keys"], r["present"], r["coverage"]) for r in frequencies.tally_coverage(tallies, source, "user_key").collect()}
+    assert got == {"t1": (3, 2, 2 / 3), "t3": (1, 0, 0.0)}
