@@ -8,13 +8,13 @@ afterwards.  No extra scan, stage or shuffle is added.
   caller's stage and only the first complete action reports, so a later action or ``limit``
   cannot change the value.
 * Exact per-key counts use an identity ``mapInArrow`` pass: each task counts its keys with Arrow
-  compute and reports them through an accumulator under its partition id, keeping the report of
-  the most complete pass, so retried tasks and repeated actions never double count.  With
-  ``mask_keys`` a task reports digests, never the keys themselves.
-
-Exact in-flight results are held by the Spark driver, so they are bounded by ``max_keys``; above
-it they fail clearly.  For large key sets use the shuffle-based operators in
-:mod:`keycount.operators.exact` and :mod:`keycount.operators.frequencies`.
+  compute.  With a ``spill_dir`` (a shared folder) each task writes its partition's counts there
+  at the end of a complete pass, as one Parquet file named by partition id and moved into place
+  atomically, so a retried task or a repeated action replaces its file instead of adding to it;
+  the result is then an ordinary Spark aggregation over those small files, with no bound on the
+  number of keys.  Without a ``spill_dir`` the counts travel through an accumulator under the
+  partition id and are held by the Spark driver, bounded by ``max_keys``.  With ``mask_keys``
+  (and always for distinct counts) tasks store 128-bit digests, never the keys themselves.
 """
 
 from __future__ import annotations
@@ -151,15 +151,76 @@ class FrequencyHandle:
         return spark.createDataFrame(rows, schema)
 
 
+_NULL_DIGEST = b"\x00null"
+
+
+def _write_partition_counts(spill_dir: str, partition: int, attempt: int, keys: list, counts: list) -> None:
+    """Write one partition's ``(key, n)`` counts as ``part-<partition>.parquet`` under ``spill_dir``.
+
+    The file is written under an attempt-specific name and then moved over the final name, so a
+    reader never sees half a file and the last complete attempt wins.
+    """
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    uri = spill_dir
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    fs, root = pafs.FileSystem.from_uri(uri)
+    fs.create_dir(root, recursive=True)
+    table = pa.table({"key": pa.array(keys, type=pa.string()), "n": pa.array(counts, type=pa.int64())})
+    final = f"{root}/part-{partition:06d}.parquet"
+    staging = f"{root}/.part-{partition:06d}-{attempt}.tmp"
+    pq.write_table(table, staging, filesystem=fs)
+    fs.move(staging, final)
+
+
+@dataclass
+class SpilledFrequencies:
+    """Per-key counts spilled by the tasks of a pass; read back and merged with Spark."""
+
+    spill_dir: str
+    key: str
+    mask_keys: bool
+    max_keys: int | None = None
+    name: str = "n"
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """``(key, n)`` summed over partitions: one row per distinct key passed."""
+        parts = spark.read.schema("key string, n bigint").parquet(self.spill_dir)
+        merged = parts.groupBy("key").agg(F.sum("n").cast("bigint").alias(self.name))
+        if self.max_keys is not None:
+            found = merged.count()
+            if found > self.max_keys:
+                raise TooManyKeysError(f"{found} distinct keys passed, more than max_keys={self.max_keys}")
+        return merged
+
+    def to_df(self, spark: SparkSession) -> DataFrame:
+        merged = self.table(spark)
+        key = F.lit(MASK) if self.mask_keys else F.col("key")
+        return merged.select(key.alias(self.key), F.col(self.name))
+
+    def distinct_keys(self, spark: SparkSession) -> int:
+        return spark.read.schema("key string, n bigint").parquet(self.spill_dir).select("key").distinct().count()
+
+
 def observe_key_frequencies(
-    df: DataFrame, key: str, mask_keys: bool = False, max_keys: int = DEFAULT_MAX_KEYS, name: str = "n"
-) -> tuple[DataFrame, FrequencyHandle]:
+    df: DataFrame, key: str, mask_keys: bool = False, max_keys: int | None = DEFAULT_MAX_KEYS, name: str = "n",
+    spill_dir: str | None = None,
+):
     """Rows per key (null is a key) counted as rows pass; keys shown or masked.
 
     Each task counts its batches with ``pyarrow.compute.value_counts`` and reports once, at the
     end of its partition, so a pass cut short (for example by a ``limit``) is not reported.
+    With ``spill_dir`` the reports are files in that shared folder (see the module notes) and the
+    handle is a :class:`SpilledFrequencies`; otherwise an accumulator and a
+    :class:`FrequencyHandle` bounded by ``max_keys``.
     """
+    if spill_dir is not None:
+        return _spilled_counts(df, key, mask_keys, spill_dir, max_keys, name)
     spark = df.sparkSession
+    max_keys = DEFAULT_MAX_KEYS if max_keys is None else max_keys
     acc = spark.sparkContext.accumulator({}, _PartitionCounts())
     schema = df.schema
     position = df.columns.index(key)
@@ -189,3 +250,37 @@ def observe_key_frequencies(
 
     out = df.mapInArrow(count_partition, schema)
     return out, FrequencyHandle(acc, key, mask_keys, max_keys, name)
+
+
+def _spilled_counts(df: DataFrame, key: str, digest_keys: bool, spill_dir: str, max_keys: int | None, name: str):
+    schema = df.schema
+    position = df.columns.index(key)
+
+    def count_partition(batches):
+        import pyarrow.compute as pc
+        from pyspark import TaskContext
+
+        counts: dict = {}
+        for batch in batches:
+            column = batch.column(position)
+            if column.null_count:
+                k = _NULL_DIGEST.hex() if digest_keys else None
+                counts[k] = counts.get(k, 0) + column.null_count
+            for item in pc.value_counts(column.drop_null()).to_pylist():
+                k = _digest(item["values"]).hex() if digest_keys else item["values"]
+                counts[k] = counts.get(k, 0) + item["counts"]
+            yield batch
+        ctx = TaskContext.get()
+        _write_partition_counts(spill_dir, ctx.partitionId(), ctx.taskAttemptId(), list(counts), list(counts.values()))
+
+    out = df.mapInArrow(count_partition, schema)
+    return out, SpilledFrequencies(spill_dir, key, digest_keys, max_keys, name)
+
+
+def observe_distinct_keys_spilled(df: DataFrame, key: str, spill_dir: str) -> tuple[DataFrame, SpilledFrequencies]:
+    """Exact distinct keys passing (null is one key), with no bound on their number.
+
+    Tasks spill digests of their partition's distinct keys to ``spill_dir``; the count is a Spark
+    job over those files (:meth:`SpilledFrequencies.distinct_keys`), never a set on the driver.
+    """
+    return _spilled_counts(df, key, True, spill_dir, None, "n")

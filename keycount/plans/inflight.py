@@ -33,13 +33,19 @@ def observe_approx_distinct(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def observe_distinct_keys(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    passed, handle = inflight.observe_distinct_keys(activity(spark, tables_dir), KEY)
+    """Exact distinct users of the copied rows; tasks spill key digests to a shared folder."""
+    passed, handle = inflight.observe_distinct_keys_spilled(
+        activity(spark, tables_dir), KEY, new_work_dir(spark, "distinct-spill")
+    )
     _write(passed, out_dir or new_work_dir(spark, "observed-copy"))
-    return handle.to_df(spark)
+    return spark.createDataFrame([(handle.distinct_keys(spark),)], "distinct_keys bigint")
 
 
 def observe_key_frequencies(spark: SparkSession, tables_dir: str, mask_keys: bool = False,
-                            max_keys: int = inflight.DEFAULT_MAX_KEYS, out_dir: str | None = None) -> DataFrame:
-    passed, handle = inflight.observe_key_frequencies(activity(spark, tables_dir), KEY, mask_keys, max_keys)
+                            max_keys: int | None = inflight.DEFAULT_MAX_KEYS, out_dir: str | None = None) -> DataFrame:
+    """Rows per user key of the copied rows; tasks spill their counts to a shared folder."""
+    passed, handle = inflight.observe_key_frequencies(
+        activity(spark, tables_dir), KEY, mask_keys, max_keys, spill_dir=new_work_dir(spark, "frequency-spill")
+    )
     _write(passed, out_dir or new_work_dir(spark, "observed-copy"))
     return handle.to_df(spark)

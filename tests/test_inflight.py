@@ -71,3 +71,35 @@ def test_rows_pass_unchanged(spark):
     df = sample(spark).withColumn("n", F.length("k"))
     passed, _ = inflight.observe_key_frequencies(df, "k")
     assert passed.schema == df.schema
+
+
+def test_spilled_frequencies_do_not_double_count(spark, scratch):
+    df = sample(spark)
+    passed, handle = inflight.observe_key_frequencies(df, "k", spill_dir=scratch + "/spill")
+    passed.write.format("noop").mode("overwrite").save()
+    passed.write.format("noop").mode("overwrite").save()
+    passed.limit(2).collect()
+    got = dict(handle.to_df(spark).collect())
+    assert got == {"a": 60, "b": 30, "": 30, None: 30, "A": 30, " a": 30}
+
+
+def test_spilled_masked_counts_store_no_keys(spark, scratch):
+    # Made-up handles standing for real user identifiers.
+    df = spark.createDataFrame([("carol.secret",), ("carol.secret",), ("dan.secret",), (None,)], "k string")
+    spill = scratch + "/spill"
+    passed, handle = inflight.observe_key_frequencies(df, "k", mask_keys=True, spill_dir=spill)
+    passed.write.format("noop").mode("overwrite").save()
+    out = handle.to_df(spark).collect()
+    assert sorted(r["n"] for r in out) == [1, 1, 2] and {r["k"] for r in out} == {"*" * 11}
+    stored = [r["key"] for r in spark.read.parquet(spill).collect()]
+    assert all("secret" not in k for k in stored)
+
+
+def test_spilled_distinct_keys_and_bound(spark, scratch):
+    passed, handle = inflight.observe_distinct_keys_spilled(sample(spark), "k", scratch + "/d")
+    passed.write.format("noop").mode("overwrite").save()
+    assert handle.distinct_keys(spark) == 6
+    passed, bounded = inflight.observe_key_frequencies(sample(spark), "k", max_keys=3, spill_dir=scratch + "/b")
+    passed.write.format("noop").mode("overwrite").save()
+    with pytest.raises(inflight.TooManyKeysError):
+        bounded.to_df(spark)
