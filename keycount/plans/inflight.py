@@ -21,12 +21,14 @@ def _write(df: DataFrame, out_dir: str) -> None:
 
 
 def observe_row_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows of the activity log counted while a copy of it is written."""
     passed, handle = inflight.observe_row_count(activity(spark, tables_dir), "rows")
     _write(passed, out_dir or new_work_dir(spark, "observed-copy"))
     return handle.to_df(spark)
 
 
 def observe_approx_distinct(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Precision-12 distinct-user estimate taken while a copy of the activity log is written."""
     passed, handle = inflight.observe_approx_distinct(activity(spark, tables_dir), KEY, 12)
     _write(passed, out_dir or new_work_dir(spark, "observed-copy"))
     return handle.to_df(spark)

@@ -16,24 +16,29 @@ from keycount.sources.csv_io import read_csv_header
 
 
 def leave_rows(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The leave file's rows: names from the header line, every column text."""
     return read_csv_header(spark, csv_path)
 
 
 def exact_distinct_ids(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Distinct non-null employee ids as written."""
     return exact.count_distinct_exact(leave_rows(spark, csv_path), "id", name="distinct_ids").select(
         F.col("distinct_ids").cast("bigint").alias("distinct_ids")
     )
 
 
 def approx_distinct_ids(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Built-in HLL++ estimate of the distinct ids at 5% relative standard deviation."""
     return approx_distinct(leave_rows(spark, csv_path), "id", name="approx_distinct_ids")
 
 
 def sketch_distinct_ids(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Distinct ids estimated from one merged precision-14 sketch."""
     return sketch_distinct(leave_rows(spark, csv_path), "id", precision=14, name="distinct_ids_estimate")
 
 
 def row_count(spark: SparkSession, csv_path: str) -> DataFrame:
+    """All rows of the leave file, repeats and empty values included."""
     return exact.row_count(leave_rows(spark, csv_path)).select(F.col("Count").cast("bigint").alias("Count"))
 
 

@@ -301,6 +301,7 @@ def ingest_activity(spark: SparkSession, source: str, table_path: str, key: str
 
 
 def ingest_activity_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """The activity table loaded into a day-partitioned table without exact repeats, with its metrics."""
     from keycount.sources.tables import table_path as source_path
 
     return ingest_activity(spark, source_path(tables_dir, "activity"), table_path or new_work_dir(spark, "activity-by-day"))
