@@ -81,6 +81,7 @@ class PartialStore:
             partials.join(touched, on=self.part, how="left_semi")
             .groupBy(self.part, *self.keys)
             .agg(*self.merge())
+            .repartition(self.part)
         )
         (
             rebuilt.write.mode("overwrite")
