@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,9 @@ def validate_export(spark: SparkSession, csv_path: str, out_path: str,
     kept = emails.keep_provider_addresses(read_addresses(spark, csv_path), providers=providers)
     counted, handle = observe_row_count(kept, "kept_rows")
     write_csv(counted, out_path, header=False, mode="errorifexists")
-    return kept, handle.values()["kept_rows"]
+    n = handle.values()["kept_rows"]
+    logging.getLogger(__name__).info("validate_export: %d rows kept and written to %s", n, out_path)
+    return kept, n
 
 
 def quarantine_split(df: DataFrame, split_path: str,

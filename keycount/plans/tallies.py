@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keycount.operators import frequencies, registers
@@ -9,15 +11,20 @@ from keycount.session import new_work_dir
 from keycount.sources.tables import read_table
 
 
-def merge_frequencies(spark: SparkSession, tables_dir: str, report: list | None = None) -> DataFrame:
+_log = logging.getLogger(__name__)
+
+
+def merge_frequencies(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """One frequency table from the saved tallies, leaving out tallies saved masked.
 
-    When ``report`` is a list, the names of the left-out tallies are appended to it (one small
-    row per tally).
+    The left-out tallies (names only, one row each) are written as a report table to
+    ``report_dir`` and their number is logged.
     """
     merged, left_out = frequencies.merge_frequencies(read_table(spark, tables_dir, "key_tallies"))
-    if report is not None:
-        report.extend(r["tally"] for r in left_out.orderBy("tally").collect())
+    report_dir = report_dir or new_work_dir(spark, "masked-tallies")
+    left_out.write.mode("errorifexists").parquet(report_dir)
+    n = spark.read.parquet(report_dir).count()
+    _log.info("merge_frequencies: %d masked tallies left out, listed in %s", n, report_dir)
     return merged
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,4 +50,5 @@ def email_filter(spark: SparkSession, source_dir: str, work: str, files_per_batc
         metrics = progress.observedMetrics.get("kept_per_batch") if progress.observedMetrics else None
         if metrics is not None and progress.numInputRows > 0:
             counts.append(int(metrics["kept_rows"]))
+    logging.getLogger(__name__).info("email_filter: kept rows per batch %s", counts)
     return csv_io.read_csv_positional(spark, out, ("col1", "col2", "col3")), counts
