@@ -108,3 +108,24 @@ def test_dump_validation(spark):
     assert rejected.count() == 6
     merged = {r["tenant"]: r for r in registers.merged_dump_estimates(dumps).collect()}
     assert merged["t"]["dumps"] == 2 and merged["t"]["empty_registers"] == 16382
+
+
+# Classic HyperLogLog of lineitem.l_orderkey (as text) at three scales: empty registers, raw
+# estimate and corrected estimate, rounded down, as computed independently in plain SQL.
+LINEITEM_EXPECTED = {
+    "sf0.001": (14962, 12553, 1487),
+    "sf0.01": (6733, 20363, 14570),
+    "sf0.1": (2, 150468, 150468),
+}
+
+
+def test_lineitem_order_keys_at_three_scales(spark, data_root):
+    import os
+
+    for sf, (empty, raw, corrected) in LINEITEM_EXPECTED.items():
+        items = spark.read.parquet(os.path.join(data_root, sf, "lineitem.parquet")).select(
+            F.col("l_orderkey").cast("string").alias("k")
+        )
+        r = registers.raw_estimate(items, "k").first()
+        c = registers.corrected_estimate(items, "k").first()
+        assert (r["empty_registers"], r["raw_estimate"], c["corrected"]) == (empty, raw, corrected), sf
