@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keycount.functions.sketch import estimate_of
 from keycount.operators import registers
-from keycount.operators.exact import distinct_non_null, distinct_with_null
+from keycount.operators.exact import distinct_with_null
 from keycount.operators.inflight import observe_approx_distinct
 from keycount.operators.sketches import DEFAULT_RSD, relative_error
 
@@ -63,13 +63,13 @@ def count_by_request(generated: DataFrame, key: str = "value", method: str = "me
     Each method's aggregate only sees the rows of requests that chose it (other rows are null
     to it), so one aggregation serves a mix of methods.
     """
-    from keycount.operators.exact import exact_beside
+    from keycount.operators.exact import key_pairs
 
+    pairs = key_pairs(generated, ["request_id", method], key)
     k = F.col(key)
     m = F.col(method)
-    parts = {f"_{t}": technique_aggregate(t, F.when(m == t, k)) for t in ("observed", "sketch", "approx")}
-    exact = {"_exact": F.count_distinct(F.when(m.isin("frequencies", "exact"), F.struct(k)))}
-    agg = exact_beside(generated, ["request_id", method], exact, parts)
+    parts = [technique_aggregate(t, F.when(m == t, k)).alias(f"_{t}") for t in ("observed", "sketch", "approx")]
+    agg = pairs.groupBy("request_id", method).agg(*parts, F.count(F.lit(1)).alias("_exact"))
     result = (
         F.when(m == "observed", F.col("_observed"))
         .when(m == "sketch", F.col("_sketch"))
@@ -87,20 +87,24 @@ def method_comparison(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFr
     """
     by = list(by)
     k = F.col(key)
-    from keycount.operators.exact import exact_beside
-
-    grouped = exact_beside(
-        df,
-        by,
-        {"exact": distinct_non_null(k)},
-        {
-            "approx": F.coalesce(F.approx_count_distinct(k, DEFAULT_RSD), F.lit(0)).cast("bigint"),
-            "sketch": estimate_of(k, SKETCH_PRECISION),
-        },
+    from keycount.operators.exact import key_pairs
+
+    pairs = key_pairs(df, by, key)
+    grouped = pairs.groupBy(*by).agg(
+        F.count(k).alias("exact"),
+        F.coalesce(F.approx_count_distinct(k, DEFAULT_RSD), F.lit(0)).cast("bigint").alias("approx"),
+        estimate_of(k, SKETCH_PRECISION).alias("sketch"),
     )
-    classic = registers.corrected_estimate(df, key, by).withColumnRenamed("corrected", "classic")
+    classic = registers.corrected_estimate(pairs, key, by).withColumnRenamed("corrected", "classic")
     if by:
-        both = grouped.join(classic, on=by, how="left")
+        # A null-safe match keeps a null group, and leaves both branches' scans identical, so
+        # Spark reuses the single exchange that builds the distinct pairs.
+        renamed = classic.select(*[F.col(c).alias(f"_r_{c}") for c in by], "classic")
+        cond = None
+        for c in by:
+            part = grouped[c].eqNullSafe(renamed[f"_r_{c}"])
+            cond = part if cond is None else cond & part
+        both = grouped.join(renamed, on=cond, how="left").drop(*[f"_r_{c}" for c in by])
     else:
         both = grouped.withColumn("_g", F.lit(1)).join(classic.withColumn("_g", F.lit(1)), on="_g").drop("_g")
     methods = F.explode(

@@ -101,19 +101,25 @@ def key_column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def exact_beside(df: DataFrame, by: Sequence[str], exact_aggs: dict, other_aggs: dict) -> DataFrame:
-    """Distinct counts and other aggregates (sketches, row counts) per group, as one table.
+def key_pairs(df: DataFrame, by: Sequence[str], key: str, count: str = "_n") -> DataFrame:
+    """Distinct ``(by..., key)`` pairs with their row counts (null keys kept as a pair).
 
-    Spark plans a distinct count mixed with other aggregates by grouping on the distinct key
-    first, which would hold one sketch buffer per distinct key.  The two kinds therefore run as
-    separate aggregations whose small per-group results are joined on the group.
+    Each task pre-aggregates its rows, so a hot key costs one row per task, and the single
+    shuffle carries only distinct pairs.  Distinct counts, sketches and registers are all
+    insensitive to repeats, so they can all be computed from this table; built once in a plan,
+    its exchange is reused by every branch that reads it.
     """
-    by = _cols(by)
-    exact_part = df.groupBy(*by).agg(*[c.alias(n) for n, c in exact_aggs.items()])
-    other_part = df.groupBy(*by).agg(*[c.alias(n) for n, c in other_aggs.items()])
-    if by:
-        return other_part.join(exact_part, on=by, how="full")
-    return other_part.withColumn("_g", F.lit(1)).join(exact_part.withColumn("_g", F.lit(1)), on="_g").drop("_g")
+    return df.groupBy(*_cols(by), key).agg(F.count(F.lit(1)).alias(count))
+
+
+def exact_beside(df: DataFrame, by: Sequence[str], key: str, aggs) -> DataFrame:
+    """Per group: ``rows`` plus the aggregates ``aggs(key_column)`` computed over distinct pairs.
+
+    A distinct count becomes ``count(key)`` over the pairs, so no aggregate mixes a DISTINCT
+    count with sketches (which Spark would plan by holding a sketch per distinct key).
+    """
+    pairs = key_pairs(df, by, key)
+    return pairs.groupBy(*_cols(by)).agg(F.sum("_n").alias("rows"), *aggs(F.col(key)))
 
 
 def canonical_handle(key: Column) -> Column:

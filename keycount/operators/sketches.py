@@ -121,9 +121,10 @@ def precision_sweep(df: DataFrame, key: str, precisions: Sequence[int] = tuple(r
     """Exact distinct count beside a sketch estimate at each precision, from one scan."""
     from keycount.operators.exact import exact_beside
 
-    k = F.col(key)
+    for p in precisions:
+        check_precision(p)
     wide = exact_beside(
-        df, (), {"exact": F.count_distinct(k)}, {f"p{p}": estimate_of(k, check_precision(p)) for p in precisions}
+        df, (), key, lambda k: [F.count(k).alias("exact")] + [estimate_of(k, p).alias(f"p{p}") for p in precisions]
     )
     rows = F.explode(
         F.array(*[F.struct(F.lit(p).alias("precision"), F.col(f"p{p}").alias("estimate")) for p in precisions])

@@ -63,8 +63,8 @@ def event_type_user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = exact.exact_beside(
         activity(spark, tables_dir),
         ["event_type"],
-        {"distinct_users": exact.distinct_non_null(F.col(KEY))},
-        {"rows": exact.count_rows(), "users_estimate": sketches.estimate_of(F.col(KEY), 14)},
+        KEY,
+        lambda k: [F.count(k).alias("distinct_users"), sketches.estimate_of(k, 14).alias("users_estimate")],
     )
     return both.select(
         "event_type", F.col("rows").cast("bigint").alias("rows"),
