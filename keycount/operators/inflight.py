@@ -22,7 +22,7 @@ from __future__ import annotations
 import hashlib
 import sys
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import AccumulatorParam, cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -130,7 +130,6 @@ class FrequencyHandle:
     mask_keys: bool
     max_keys: int
     name: str = "n"
-    _merged: dict | None = field(default=None, repr=False)
 
     def counts(self) -> dict:
         merged: dict = {}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keycount.functions import dates
@@ -93,11 +93,13 @@ def rolling_distinct(daily: DataFrame, group: str = "tenant", day: str = "day",
     the windows are unioned per (group, day), and a calendar from the table's first to last day
     per group fills days without activity with 0.
     """
+    # One row per group, so the whole-table window below holds as many rows as there are groups.
     span = daily.groupBy(group).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
+    everything = Window.partitionBy()
     bounds = span.select(
         group,
-        F.min("_lo").over(_whole()).alias("first_day"),
-        F.max("_hi").over(_whole()).alias("last_day"),
+        F.min("_lo").over(everything).alias("first_day"),
+        F.max("_hi").over(everything).alias("last_day"),
     )
     calendar = bounds.select(group, F.explode(F.sequence("first_day", "last_day")).alias(day))
     fanned = daily.select(
@@ -111,12 +113,6 @@ def rolling_distinct(daily: DataFrame, group: str = "tenant", day: str = "day",
     )
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
-
-
 def precision_sweep(df: DataFrame, key: str, precisions: Sequence[int] = tuple(range(MIN_PRECISION, MAX_PRECISION + 1))) -> DataFrame:
     """Exact distinct count beside a sketch estimate at each precision, from one scan."""
     from keycount.operators.exact import exact_beside

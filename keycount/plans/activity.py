@@ -14,9 +14,9 @@ KEY = "user_key"
 PROFILE_COLUMNS = ("tenant", "user_key", "account_id", "channel", "session_id")
 
 
-def count_distinct_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_distinct_exact(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Distinct non-null user keys: the ground truth for every estimate."""
-    return exact.count_distinct_exact(activity(spark, tables_dir), KEY).select(
+    return exact.count_distinct_exact(activity(spark, tables_dir), key).select(
         F.col("distinct_keys").cast("bigint").alias("distinct_keys")
     )
 
@@ -26,31 +26,31 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact.row_count(activity(spark, tables_dir)).select(F.col("Count").cast("bigint").alias("Count"))
 
 
-def distinct_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_key_count(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Distinct user keys with null as one key; shows no key."""
-    return exact.distinct_key_count(activity(spark, tables_dir), KEY).select(
+    return exact.distinct_key_count(activity(spark, tables_dir), key).select(
         F.col("distinct_keys").cast("bigint").alias("distinct_keys")
     )
 
 
-def key_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def key_frequencies(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Rows per user key (null is a key)."""
-    return frequencies.key_frequencies(activity(spark, tables_dir), KEY)
+    return frequencies.key_frequencies(activity(spark, tables_dir), key)
 
 
-def key_frequencies_masked(spark: SparkSession, tables_dir: str) -> DataFrame:
+def key_frequencies_masked(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Rows per user key with every key replaced by the mask."""
-    return frequencies.key_frequencies_masked(activity(spark, tables_dir), KEY)
+    return frequencies.key_frequencies_masked(activity(spark, tables_dir), key)
 
 
-def key_frequencies_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
+def key_frequencies_by_tenant(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Rows per (tenant, user key)."""
-    return frequencies.key_frequencies(activity(spark, tables_dir), KEY, by=["tenant"])
+    return frequencies.key_frequencies(activity(spark, tables_dir), key, by=["tenant"])
 
 
-def frequency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def frequency_histogram(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Number of keys seen once, twice, ...; shows no key."""
-    return frequencies.frequency_histogram(activity(spark, tables_dir), KEY)
+    return frequencies.frequency_histogram(activity(spark, tables_dir), key)
 
 
 def key_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,14 +89,14 @@ def distinct_users_per_tenant_day(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def approx_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_distinct(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Built-in HLL++ estimate at 5% relative standard deviation."""
-    return sketches.approx_distinct(activity(spark, tables_dir), KEY)
+    return sketches.approx_distinct(activity(spark, tables_dir), key)
 
 
-def sketch_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sketch_distinct(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Per tenant: precision-14 sketch estimate of distinct users."""
-    return sketches.sketch_distinct(activity(spark, tables_dir), KEY, by=["tenant"], precision=14)
+    return sketches.sketch_distinct(activity(spark, tables_dir), key, by=["tenant"], precision=14)
 
 
 def sketch_build(spark: SparkSession, tables_dir: str, precision: int = 12) -> DataFrame:
@@ -104,9 +104,9 @@ def sketch_build(spark: SparkSession, tables_dir: str, precision: int = 12) -> D
     return sketches.daily_sketches(activity(spark, tables_dir), KEY, precision=precision)
 
 
-def sketch_precision_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sketch_precision_sweep(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Exact distinct users beside the sketch estimate at every precision 4..21."""
-    return sketches.precision_sweep(activity(spark, tables_dir), KEY)
+    return sketches.precision_sweep(activity(spark, tables_dir), key)
 
 
 def rolling_7day_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,29 +115,29 @@ def rolling_7day_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
     return sketches.rolling_distinct(daily, days=7)
 
 
-def hll_registers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hll_registers(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Classic HyperLogLog registers of the users per tenant (sparse table)."""
-    return registers.classic_registers(activity(spark, tables_dir), KEY, by=["tenant"])
+    return registers.classic_registers(activity(spark, tables_dir), key, by=["tenant"])
 
 
-def hll_raw_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hll_raw_estimate(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Per tenant: empty registers and the raw harmonic-mean estimate."""
-    return registers.raw_estimate(activity(spark, tables_dir), KEY, by=["tenant"])
+    return registers.raw_estimate(activity(spark, tables_dir), key, by=["tenant"])
 
 
-def hll_corrected_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hll_corrected_estimate(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Per tenant: classic HyperLogLog with small- and large-range corrections."""
-    return registers.corrected_estimate(activity(spark, tables_dir), KEY, by=["tenant"])
+    return registers.corrected_estimate(activity(spark, tables_dir), key, by=["tenant"])
 
 
-def accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def accuracy_report(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Exact distinct users beside each estimator's result and its relative error."""
-    return counting.method_comparison(activity(spark, tables_dir), KEY)
+    return counting.method_comparison(activity(spark, tables_dir), key)
 
 
-def method_comparison_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
+def method_comparison_by_tenant(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Per tenant: exact count, built-in estimate, precision-14 sketch and classic HyperLogLog."""
-    return counting.method_comparison(activity(spark, tables_dir), KEY, by=["tenant"])
+    return counting.method_comparison(activity(spark, tables_dir), key, by=["tenant"])
 
 
 def count_uniques_activity(spark: SparkSession, tables_dir: str, technique: str = "exact") -> DataFrame:
@@ -150,6 +150,6 @@ def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_delivery(activity(spark, tables_dir))
 
 
-def key_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+def key_spelling_variants(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Per canonical user handle: the raw spellings seen and their rows."""
-    return exact.spelling_variants(activity(spark, tables_dir), KEY)
+    return exact.spelling_variants(activity(spark, tables_dir), key)

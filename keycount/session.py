@@ -39,13 +39,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/keycount/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: reuse the configured folder or set one locally."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    spark.sparkContext.setCheckpointDir(shared_dir(spark).rstrip("/") + "/rdd")
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with ``os`` functions in local tests."""
     if path.startswith("file://"):
@@ -66,7 +59,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 __all__ = [
     "shared_dir",
     "new_work_dir",
-    "ensure_checkpoint_dir",
     "local_path",
     "path_exists",
 ]
