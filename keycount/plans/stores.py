@@ -1,16 +1,19 @@
 """Stored tables kept up to date batch by batch: daily sketches, frequency tables, ingestion.
 
-:class:`PartialStore` is the shared mechanism.  Each batch's partial aggregate is written under
-``partials/<part>=…/batch=<id>`` with dynamic partition overwrite, so re-running a batch replaces
-its own partial and nothing else.  The table partitions the batch touched are then rebuilt from
-all partials of those partitions (again with dynamic overwrite), and a marker records the batch as
-applied.  Re-applying a batch therefore changes nothing, and a restart resumes at the first batch
-without a marker.  Only the touched partitions are rewritten; dynamic partition pruning limits the
-rebuild's scan of the partials to those partitions.
+:class:`PartialStore` is the shared mechanism.  Every table row records ``through_batch``, the
+last batch merged into its partition.  Applying batch ``b`` merges its partial aggregate into the
+table partitions it touches that do not yet include ``b``: their rows and the partial are
+combined by the store's merge aggregates and written first to a staging folder made by this run
+(so the table is never overwritten while it is being read), then over just those partitions with
+dynamic partition overwrite; the staging folder is removed afterwards.  A marker records the
+batch as applied.  Re-applying a batch changes nothing, a run that stopped half way resumes
+partition by partition, and each batch reads only the partitions it touches, never the history
+of earlier batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +29,7 @@ from keycount.sources.tables import ACTIVITY_SCHEMA, activity
 
 
 class PartialStore:
-    """A table rebuilt per partition from idempotent per-batch partial aggregates."""
+    """A table kept up to date by merging per-batch partial aggregates into its partitions."""
 
     def __init__(
         self,
@@ -44,10 +47,6 @@ class PartialStore:
         self.keys = list(keys)
         self.merge = merge
 
-    @property
-    def partials_path(self) -> str:
-        return f"{self.path}/partials"
-
     @property
     def table_path(self) -> str:
         return f"{self.path}/table"
@@ -60,43 +59,47 @@ class PartialStore:
         """Ids of the batches already applied (one empty marker file each)."""
         return set(_list_names(self.spark, self.markers_path))
 
-    def _partials(self) -> DataFrame:
-        schema = T.StructType(list(self.partial_schema.fields) + [T.StructField("batch", T.StringType())])
-        return self.spark.read.schema(schema).option("basePath", self.partials_path).parquet(self.partials_path)
+    def _stored(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.table_path):
+            return None
+        schema = T.StructType(list(self.partial_schema.fields) + [T.StructField("through_batch", T.StringType())])
+        return self.spark.read.schema(schema).option("basePath", self.table_path).parquet(self.table_path)
 
     def apply(self, batch_id: str, partial: DataFrame) -> None:
-        """Write the batch's partial, rebuild the partitions it touches, record the batch."""
+        """Merge the batch's partial into the partitions it touches, then record the batch."""
         cols = [f.name for f in self.partial_schema.fields]
-        (
-            partial.select(*cols)
-            .withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.part, "batch")
-            .parquet(self.partials_path)
-        )
-        partials = self._partials()
-        touched = partials.where(F.col("batch") == F.lit(batch_id)).select(self.part).distinct()
-        rebuilt = (
-            partials.join(touched, on=self.part, how="left_semi")
-            .groupBy(self.part, *self.keys)
+        staging = f"{self.path}/_staging-{batch_id}-{uuid.uuid4().hex[:8]}"
+        batch_rows = partial.select(*cols)
+        stored = self._stored()
+        if stored is not None:
+            touched = batch_rows.select(self.part).distinct()
+            old = stored.join(touched, on=self.part, how="left_semi")
+            done = old.where(F.col("through_batch") >= F.lit(batch_id)).select(self.part).distinct()
+            pending = old.where(F.col("through_batch") < F.lit(batch_id)).select(*cols)
+            batch_rows = pending.unionByName(batch_rows.join(done, on=self.part, how="left_anti"))
+        merged = (
+            batch_rows.groupBy(self.part, *self.keys)
             .agg(*self.merge())
+            .withColumn("through_batch", F.lit(batch_id))
             .repartition(self.part)
         )
+        merged.write.mode("errorifexists").parquet(staging)
+        staged = self.spark.read.parquet(staging)
         (
-            rebuilt.write.mode("overwrite")
+            staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.part)
             .parquet(self.table_path)
         )
+        _remove_own(self.spark, staging)
         _touch(self.spark, f"{self.markers_path}/{batch_id}")
 
     def table(self) -> DataFrame:
         """The stored table, columns in the order of the partial schema."""
         schema = T.StructType([f for f in self.partial_schema.fields])
-        if not path_exists(self.spark, self.table_path):
+        stored = self._stored()
+        if stored is None:
             return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.schema(schema).option("basePath", self.table_path).parquet(self.table_path)
         return stored.select(*[f.name for f in schema.fields])
 
 
@@ -112,6 +115,12 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created (never a path given by a caller)."""
+    p, fs = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
     p, fs = _hadoop_fs(spark, folder)
     if not fs.exists(p):
