@@ -46,3 +46,8 @@ def estimate_of(key: Column, precision: int = DEFAULT_PRECISION) -> Column:
 def union_of(sketch: Column, allow_different_precision: bool = False) -> Column:
     """Aggregate: union of sketches down the rows of a group."""
     return F.hll_union_agg(sketch, allow_different_precision)
+
+
+def union_pair(left: Column, right: Column, allow_different_precision: bool = False) -> Column:
+    """Union of two sketch columns of the same row (for example this week's and last week's)."""
+    return F.hll_union(left, right, allow_different_precision)

@@ -234,10 +234,15 @@ def frequency_partial(key: str = "user_key", buckets: int = FREQUENCY_BUCKETS) -
     return build
 
 
-def build_frequency_table(spark: SparkSession, rows: DataFrame, path: str, stop_after: int | None = None) -> DataFrame:
-    """Upsert each UTC ingest day's per-key counts into the frequency table at ``path``."""
+def build_frequency_table(spark: SparkSession, rows: DataFrame, path: str, stop_after: int | None = None,
+                          buckets: int = FREQUENCY_BUCKETS) -> DataFrame:
+    """Upsert each UTC ingest day's per-key counts into the frequency table at ``path``.
+
+    The table is partitioned by ``buckets`` hash buckets of the key; choose enough buckets that
+    one bucket of the table fits comfortably in a task.  Keep the count fixed for a table.
+    """
     store = frequency_store(spark, path)
-    run_batches(store, rows, ingest_day(), frequency_partial(), stop_after, ingest_day_range())
+    run_batches(store, rows, ingest_day(), frequency_partial(buckets=buckets), stop_after, ingest_day_range())
     return store.table().select("user_key", "n")
 
 

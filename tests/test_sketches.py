@@ -104,3 +104,13 @@ def test_cube_rollup_of_daily_sketches(spark):
     got = {(r[0], r[1]): r[2] for r in sketches.sketch_rollup(sketches.daily_sketches(df)).collect()}
     assert got[("a", None)] == 1 and got[(None, None)] == 2
     assert got[(None, dt.date(2026, 3, 2))] == 2 and got[("a", dt.date(2026, 3, 9))] == 1
+
+
+def test_union_of_two_sketch_columns(spark):
+    from keycount.functions.sketch import sketch_estimate, union_pair
+
+    a = sketches.build_sketches(keys(spark, 3000, "x").withColumn("g", F.lit(1)), "k", ["g"]).withColumnRenamed("sketch", "a")
+    b = sketches.build_sketches(keys(spark, 3000, "x").union(keys(spark, 1000, "y")).withColumn("g", F.lit(1)), "k", ["g"])
+    both = a.select("g", "a").join(b.select("g", "sketch"), "g")
+    est = both.select(sketch_estimate(union_pair(F.col("a"), F.col("sketch"))).alias("e")).first()["e"]
+    assert abs(est - 4000) <= 0.06 * 4000
