@@ -1,8 +1,10 @@
 """HLL++ sketch expressions over Spark's built-in DataSketches functions.
 
-``hll_sketch_agg`` skips the empty string, so keys are fed as ``'k' || key``: ``''`` becomes
-``'k'`` and is counted, null stays null and is skipped.  Every sketch in this package uses the
-same encoding, so sketches built by different jobs merge without counting a key twice.
+``hll_sketch_agg`` skips the empty string, so keys are fed through a one-to-one escape: ``''``
+becomes a single NUL character, a key that already starts with NUL gets one more NUL in front, and
+every other key is fed unchanged (no copy).  So ``''`` is counted, distinct keys stay distinct,
+and null stays null and is skipped.  Every sketch in this package uses the same encoding, so
+sketches built by different jobs merge without counting a key twice.
 """
 
 from __future__ import annotations
@@ -23,9 +25,17 @@ def check_precision(precision: int) -> int:
     return precision
 
 
+_NUL = "\u0000"
+
+
 def sketch_key(key: Column) -> Column:
-    """The encoded key fed to sketches (null stays null)."""
-    return F.concat(F.lit("k"), key.cast("string"))
+    """The encoded key fed to sketches (null stays null); see the module notes."""
+    text = key.cast("string")
+    return (
+        F.when(text == F.lit(""), F.lit(_NUL))
+        .when(text.startswith(_NUL), F.concat(F.lit(_NUL), text))
+        .otherwise(text)
+    )
 
 
 def sketch_of(key: Column, precision: int = DEFAULT_PRECISION) -> Column:

@@ -114,3 +114,15 @@ def test_union_of_two_sketch_columns(spark):
     both = a.select("g", "a").join(b.select("g", "sketch"), "g")
     est = both.select(sketch_estimate(union_pair(F.col("a"), F.col("sketch"))).alias("e")).first()["e"]
     assert abs(est - 4000) <= 0.06 * 4000
+
+
+def test_key_encoding_is_one_to_one(spark):
+    from keycount.functions.sketch import sketch_key
+
+    # Made-up keys around the escape character.
+    values = ["", "\u0000", "\u0000\u0000", "a", "\u0000a", None]
+    df = spark.createDataFrame([(v,) for v in values], "k string")
+    encoded = [r[0] for r in df.select(sketch_key(F.col("k"))).collect()]
+    assert encoded[-1] is None
+    assert len(set(encoded[:-1])) == 5 and "" not in encoded
+    assert sketches.sketch_distinct(df, "k").first()[0] == 5
