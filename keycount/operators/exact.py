@@ -60,10 +60,12 @@ def distinct_rollup(df: DataFrame, key: str, levels: Sequence[str]) -> DataFrame
     """Rows and distinct keys at every rollup level of ``levels`` (subtotals are true unions).
 
     A subtotal's distinct count is recomputed over its whole set by the grouping-set expansion,
-    never summed from its parts.
+    never summed from its parts.  The expansion runs over distinct ``(levels..., key)`` pairs
+    carrying their row counts, not over the raw rows.
     """
-    return df.rollup(*levels).agg(
-        count_rows().alias("rows"), distinct_non_null(F.col(key)).alias("distinct_users")
+    pairs = df.groupBy(*levels, key).agg(count_rows().alias("_n"))
+    return pairs.rollup(*levels).agg(
+        F.sum("_n").alias("rows"), distinct_non_null(F.col(key)).alias("distinct_users")
     )
 
 
