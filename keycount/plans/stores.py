@@ -29,7 +29,12 @@ from keycount.sources.tables import ACTIVITY_SCHEMA, activity
 
 
 class PartialStore:
-    """A table kept up to date by merging per-batch partial aggregates into its partitions."""
+    """A table kept up to date by merging per-batch partial aggregates into its partitions.
+
+    ``merge()`` gives the aggregates that combine a partition's stored rows with the batch's rows
+    per key; the column ``_new`` (1 for the batch's rows, 0 for stored ones) lets a merge prefer
+    the batch, which turns the store into an upsert table.
+    """
 
     def __init__(
         self,
@@ -71,11 +76,12 @@ class PartialStore:
         staging = f"{self.path}/_staging-{batch_id}-{uuid.uuid4().hex[:8]}"
         batch_rows = partial.select(*cols)
         stored = self._stored()
+        batch_rows = batch_rows.withColumn("_new", F.lit(1))
         if stored is not None:
             touched = batch_rows.select(self.part).distinct()
             old = stored.join(touched, on=self.part, how="left_semi")
             done = old.where(F.col("through_batch") >= F.lit(batch_id)).select(self.part).distinct()
-            pending = old.where(F.col("through_batch") < F.lit(batch_id)).select(*cols)
+            pending = old.where(F.col("through_batch") < F.lit(batch_id)).select(*cols).withColumn("_new", F.lit(0))
             batch_rows = pending.unionByName(batch_rows.join(done, on=self.part, how="left_anti"))
         merged = (
             batch_rows.groupBy(self.part, *self.keys)

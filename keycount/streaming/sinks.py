@@ -1,8 +1,9 @@
 """Idempotent table sinks for ``foreachBatch``.
 
-A micro-batch may be replayed after a failure with the same epoch id and the same rows, so every
-sink here writes an epoch's output under ``epoch=<id>`` with dynamic partition overwrite: a
-replay replaces its own earlier attempt and nothing else.
+A micro-batch may be replayed after a failure with the same epoch id and the same rows.  Append
+sinks write an epoch's output under ``epoch=<id>`` with dynamic partition overwrite, so a replay
+replaces its own earlier attempt; the upsert table records, per bucket, the last epoch merged into
+it, so a replayed epoch is not merged twice.
 """
 
 from __future__ import annotations
@@ -35,12 +36,27 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
-def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most recent version of each key from an update-mode changelog.
+def upsert_table(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int = 16):
+    """A table sink kept up to date from update-mode output: each epoch's rows replace the stored
+    rows of the same keys.
 
-    ``max_by`` over the epoch has a partial step, so each task keeps one version per key before
-    the shuffle.
+    Rows are hash-bucketed by key; an epoch rewrites only the buckets it touches, through the
+    store's staging folder, and an epoch applied twice changes nothing.
     """
-    values = [c for c in changes.columns if c not in keys and c != "epoch"]
-    picked = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
-    return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    from keycount.plans.stores import PartialStore
+
+    values = [f.name for f in schema.fields if f.name not in keys]
+    stored_schema = T.StructType([T.StructField("_bucket", T.IntegerType())] + list(schema.fields))
+    store = PartialStore(
+        spark, path, "_bucket", stored_schema, list(keys),
+        lambda: [F.max_by(F.col(v), F.col("_new")).alias(v) for v in values],
+    )
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+        store.apply(f"{int(epoch_id):012d}", batch.select(bucket.alias("_bucket"), *[f.name for f in schema.fields]))
+
+    def table() -> DataFrame:
+        return store.table().select(*[f.name for f in schema.fields])
+
+    return sink, table
