@@ -44,6 +44,7 @@ class PartialStore:
         partial_schema: T.StructType,
         keys: Sequence[str],
         merge: Callable[[], list[Column]],
+        one_file_per_partition: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -51,6 +52,7 @@ class PartialStore:
         self.partial_schema = partial_schema
         self.keys = list(keys)
         self.merge = merge
+        self.one_file_per_partition = one_file_per_partition
 
     @property
     def table_path(self) -> str:
@@ -87,8 +89,11 @@ class PartialStore:
             batch_rows.groupBy(self.part, *self.keys)
             .agg(*self.merge())
             .withColumn("through_batch", F.lit(batch_id))
-            .repartition(self.part)
         )
+        if self.one_file_per_partition:
+            # Small tables (a few rows per partition) are written as one file per partition;
+            # large ones keep the aggregation's spread, several files per partition.
+            merged = merged.repartition(self.part)
         merged.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.parquet(staging)
         (
@@ -228,6 +233,7 @@ def frequency_store(spark: SparkSession, path: str) -> PartialStore:
     return PartialStore(
         spark, path, "bucket", FREQUENCY_SCHEMA, ["user_key"],
         lambda: [F.sum("n").cast("bigint").alias("n")],
+        one_file_per_partition=False,
     )
 
 
