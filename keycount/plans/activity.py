@@ -153,3 +153,17 @@ def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_spelling_variants(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
     """Per canonical user handle: the raw spellings seen and their rows."""
     return exact.spelling_variants(activity(spark, tables_dir), key)
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant and UTC event day: rows, rows too late for the streams (ingested more than three
+    days after the event), rows ingested before their event time (clock skew), and the largest
+    delay in seconds."""
+    a = activity(spark, tables_dir)
+    delay = F.unix_micros(F.col("ingest_time")) - F.unix_micros(F.col("event_time"))
+    return a.groupBy("tenant", dates.utc_day(F.col("event_time")).alias("day")).agg(
+        exact.count_rows().cast("bigint").alias("rows"),
+        F.count_if(delay > F.lit(3 * 86_400_000_000)).cast("bigint").alias("too_late"),
+        F.count_if(delay < F.lit(0)).cast("bigint").alias("ingested_early"),
+        F.floor(F.max(delay) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
+    )

@@ -118,3 +118,11 @@ SPELLING_VARIANTS = (
     "count(DISTINCT user_key)::BIGINT AS spellings, count(*)::BIGINT AS rows "
     "FROM activity WHERE user_key IS NOT NULL GROUP BY canonical_key"
 )
+
+_DELAY = "(epoch_us(ingest_time) - epoch_us(event_time))"
+LATE_ARRIVALS = (
+    f"SELECT tenant, {_DAY} AS day, count(*)::BIGINT AS rows, "
+    f"count(*) FILTER (WHERE {_DELAY} > 259200000000)::BIGINT AS too_late, "
+    f"count(*) FILTER (WHERE {_DELAY} < 0)::BIGINT AS ingested_early, "
+    f"floor(max({_DELAY}) / 1000000)::BIGINT AS max_delay_seconds FROM activity GROUP BY ALL"
+)
