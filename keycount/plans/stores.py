@@ -91,18 +91,24 @@ class PartialStore:
             .withColumn("through_batch", F.lit(batch_id))
         )
         if self.one_file_per_partition:
-            # Small tables (a few rows per partition) are written as one file per partition;
-            # large ones keep the aggregation's spread, several files per partition.
+            # One task and one file per partition: without this every task would write a file
+            # into every partition it holds rows of.  Size partitions (days, key buckets) so that
+            # one fits in a task.
             merged = merged.repartition(self.part)
-        merged.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        if stored is None:
+            # Nothing is read from the table yet, so the first batch writes it directly.
+            source = merged
+        else:
+            merged.write.mode("errorifexists").parquet(staging)
+            source = self.spark.read.parquet(staging)
         (
-            staged.write.mode("overwrite")
+            source.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.part)
             .parquet(self.table_path)
         )
-        _remove_own(self.spark, staging)
+        if stored is not None:
+            _remove_own(self.spark, staging)
         _touch(self.spark, f"{self.markers_path}/{batch_id}")
 
     def table(self) -> DataFrame:
@@ -233,7 +239,6 @@ def frequency_store(spark: SparkSession, path: str) -> PartialStore:
     return PartialStore(
         spark, path, "bucket", FREQUENCY_SCHEMA, ["user_key"],
         lambda: [F.sum("n").cast("bigint").alias("n")],
-        one_file_per_partition=False,
     )
 
 

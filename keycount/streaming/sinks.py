@@ -50,7 +50,6 @@ def upsert_table(spark: SparkSession, path: str, schema: T.StructType, keys: Seq
     store = PartialStore(
         spark, path, "_bucket", stored_schema, list(keys),
         lambda: [F.max_by(F.col(v), F.col("_new")).alias(v) for v in values],
-        one_file_per_partition=False,
     )
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
