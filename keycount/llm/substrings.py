@@ -8,14 +8,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycount.llm.texts import texts_of
 from keycount.session import new_work_dir
 
 #: Bytes of the short string by which equal long strings find each other.
-ANCHOR = 16
+ANCHOR = 32
 #: Strings of one core start within this many bytes of each other.
 STEP = 32
 #: Bytes of text looked at together; a longer text is scanned in blocks.
@@ -26,11 +26,22 @@ CORE_ROWS = 10_000
 TRANSFORM_BYTES = 2_000_000
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it from there."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+class _Steps:
+    """Intermediate tables in the shared folder, each removed when the next ones are complete."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet and read it from there."""
+        self.paths[name] = new_work_dir(self.spark, name)
+        df.write.parquet(self.paths[name])
+        return self.spark.read.schema(df.schema).parquet(self.paths[name])
+
+    def remove(self, name: str) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,11 +54,10 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     words = data.astype(np.uint64)
     for width in (1, 2, 4):
         words = words[:-width] | (words[width:] << np.uint64(8 * width))
-    hashes = words[: len(data) - ANCHOR + 1] * np.uint64(0x9E3779B97F4A7C15)
-    hashes ^= (words[8:] + np.uint64(0x632BE59BD9B4E019)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    hashes ^= hashes >> np.uint64(31)
-    hashes *= np.uint64(0x94D049BB133111EB)
-    hashes ^= hashes >> np.uint64(29)
+    hashes = np.zeros(len(data) - ANCHOR + 1, np.uint64)
+    for at in range(0, ANCHOR, 8):
+        hashes = (hashes ^ words[at : at + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
     place_bits = np.uint64(2 * BLOCK - 1)
     lowest = (hashes & ~place_bits) | np.arange(len(hashes), dtype=np.uint64)
     window, width = length - ANCHOR + 1, 1
@@ -61,11 +71,13 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _windows(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id, start, starts, anchor, key, around``: neighbouring strings with a common anchor.
+    """``doc_id, place, key, around``: neighbouring strings with a common anchor.
 
-    ``key`` is the anchor's hash and ``around`` the hash of all bytes the strings cover.
+    ``place`` holds the first start, the anchor's distance from it and the number of starts in one
+    integer (see ``_unpacked``), as there is a row for every hundred bytes or so.  ``key`` is the
+    anchor's hash and ``around`` the hash of all bytes the strings cover.
     """
-    names = ["start", "starts", "anchor", "key", "around"]
+    names = ["place", "key", "around"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
@@ -81,7 +93,8 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
                         ends = np.append(first[1:], len(view) - length + 1)
                         around = [digest(view[a : b + length - 1]) for a, b in zip(first.tolist(), ends.tolist(), strict=True)]
                         rows.append(np.full(len(first), i))
-                        found = first + block, ends - first, anchors + block, keys, np.array(around, np.uint64).view(np.int64)
+                        place = (first + block << 32) + (anchors - first << 16) + ends - first
+                        found = place, keys, np.array(around, np.uint64).view(np.int64)
                         for column, values in zip(columns, found, strict=True):
                             column.append(values)
                 if rows:
@@ -93,6 +106,16 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, f"doc_id {id_type}, " + ", ".join(f"{n} bigint" for n in names))
 
 
+def _unpacked() -> list[F.Column]:
+    """``start``, ``anchor`` (its distance from the start) and ``starts`` of a packed ``place``."""
+    place = F.col("place")
+    return [
+        F.shiftright(place, 32).alias("start"),
+        F.shiftright(place, 16).bitwiseAND(0xFFFF).alias("anchor"),
+        place.bitwiseAND(0xFFFF).alias("starts"),
+    ]
+
+
 def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
     """For every string, whether the ``length`` bytes from each possible start occur elsewhere too.
 
@@ -160,7 +183,7 @@ def _near_strings(touched: DataFrame, length: int) -> DataFrame:
             for i, (text, places) in enumerate(zip(batch.column(1), batch.column(2).to_pylist(), strict=True)):
                 view = memoryview(text.as_buffer())
                 for place in places:
-                    start, end, anchor = place["start"], place["start"] + place["starts"], place["anchor"]
+                    start, end, anchor = place["start"], place["start"] + place["starts"], place["start"] + place["anchor"]
                     while start < end:
                         core = start + (anchor - start) % STEP  # the last start of this core
                         stop = min(core + 1, end)
@@ -224,26 +247,30 @@ def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     surroundings are settled by counting single strings, so no task holds an unbounded group.
     """
     texts = texts_of(docs)
-    windows = _written(_windows(texts, length), "windows")
+    steps = _Steps(docs.sparkSession)
+    windows = steps.written(_windows(texts, length), "windows")
     shared = windows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    windows = _written(windows.join(shared, "key", "left_semi"), "shared-windows")
+    windows = steps.written(windows.join(shared, "key", "left_semi"), "shared-windows")
+    steps.remove("windows")
     times = windows.groupBy("key", "around").agg(
-        (F.count("*") > 1).alias("whole"), F.min(F.struct("doc_id", "start")).alias("first")
+        (F.count("*") > 1).alias("whole"), F.min(F.struct("doc_id", "place")).alias("first")
     )
     # A settled place must still be there, once, for places with other surroundings to be compared with.
     kinds = times.groupBy("key").agg((F.count("*") > 1).alias("differ"))
-    is_open = F.col("differ") & (F.struct("doc_id", "start") == F.col("first"))
+    is_open = F.col("differ") & (F.struct("doc_id", "place") == F.col("first"))
     places = windows.join(times.join(kinds, "key"), ["key", "around"]).select(
-        "doc_id", "start", "starts", "anchor", "whole", is_open.alias("open")
+        "doc_id", *_unpacked(), "whole", is_open.alias("open")
     )
-    places = _written(places, "places")
+    places = steps.written(places, "places")
+    steps.remove("shared-windows")
 
     open_places = places.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts", "anchor")).alias("places"))
-    near = _written(_near_strings(texts.join(open_places, "doc_id"), length), "near-strings")
+    near = steps.written(_near_strings(texts.join(open_places, "doc_id"), length), "near-strings")
     kinds = near.groupBy("core", "around").agg(F.count("*").alias("n"))
     cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).where("n > 1").select("core", "kinds")
     near = near.join(kinds.select("core", "around", (F.col("n") > 1).alias("whole")), ["core", "around"]).join(cores, "core")
-    near = _written(near, "shared-strings")
+    near = steps.written(near, "shared-strings")
+    steps.remove("near-strings")
 
     starts = (F.length("data") - length + 1).cast("bigint").alias("starts")
     settled = near.where("whole").select("doc_id", "start", starts)
