@@ -8,11 +8,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keycount.llm.texts import texts_of
-from keycount.session import new_work_dir
+from keycount.llm.texts import Steps, texts_of
 
 #: Bytes of the short string by which equal long strings find each other.
 ANCHOR = 32
@@ -26,24 +25,6 @@ CORE_ROWS = 10_000
 TRANSFORM_BYTES = 2_000_000
 
 
-class _Steps:
-    """Intermediate tables in the shared folder, each removed when the next ones are complete."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.paths: dict[str, str] = {}
-
-    def written(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet and read it from there."""
-        self.paths[name] = new_work_dir(self.spark, name)
-        df.write.parquet(self.paths[name])
-        return self.spark.read.schema(df.schema).parquet(self.paths[name])
-
-    def remove(self, name: str) -> None:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group the strings of ``length`` bytes by the anchor that each of them contains.
 
@@ -247,7 +228,7 @@ def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     surroundings are settled by counting single strings, so no task holds an unbounded group.
     """
     texts = texts_of(docs)
-    steps = _Steps(docs.sparkSession)
+    steps = Steps(docs.sparkSession)
     windows = steps.written(_windows(texts, length), "windows")
     shared = windows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     windows = steps.written(windows.join(shared, "key", "left_semi"), "shared-windows")
