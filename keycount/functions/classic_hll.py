@@ -12,7 +12,8 @@ A register holds the largest rank of its keys (0 when empty).  The raw estimate
 estimate applies the small-range (linear counting) and large-range corrections of the paper.
 
 The sum of ``2^-register`` is taken in integers (scaled by ``2^48``, with a second integer for
-ranks 49..96), so it does not depend on the order Spark adds rows in.
+ranks above 48), so it does not depend on the order Spark adds rows in.  Ranks above 96 add as much
+as 96, so a sum is never 0.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ ALPHA = 0.7213 / (1 + 1.079 / REGISTERS)
 TWO_POW_32 = float(1 << 32)
 
 _SCALE_BITS = 48  # exact part: each register adds 2^(48 - rank)
-_LOW_BITS = 96  # tail part: ranks 49..96 add 2^(96 - rank) to a second integer
+_LOW_BITS = 96  # tail part: ranks above 48 add 2^(96 - rank) to a second integer
 
 
 def register_index(h: Column) -> Column:
@@ -54,7 +55,7 @@ def inverse_power_sums(rank: Column) -> list[Column]:
         F.when(rank <= _SCALE_BITS, _power_of_two(F.lit(_SCALE_BITS) - rank)).otherwise(F.lit(0).cast("bigint"))
     )
     low = F.sum(
-        F.when((rank > _SCALE_BITS) & (rank <= _LOW_BITS), _power_of_two(F.lit(_LOW_BITS) - rank))
+        F.when(rank > _SCALE_BITS, _power_of_two(F.lit(_LOW_BITS) - F.least(rank, F.lit(_LOW_BITS))))
         .otherwise(F.lit(0).cast("bigint"))
     )
     return [high, low]

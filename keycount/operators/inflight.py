@@ -184,6 +184,7 @@ class SpilledFrequencies:
     mask_keys: bool
     max_keys: int | None = None
     name: str = "n"
+    key_type: str = "string"
 
     def table(self, spark: SparkSession) -> DataFrame:
         """``(key, n)`` summed over partitions: one row per distinct key passed."""
@@ -197,7 +198,7 @@ class SpilledFrequencies:
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         merged = self.table(spark)
-        key = F.lit(MASK) if self.mask_keys else F.col("key")
+        key = F.lit(MASK) if self.mask_keys else F.col("key").cast(self.key_type)
         return merged.select(key.alias(self.key), F.col(self.name))
 
     def distinct_keys(self, spark: SparkSession) -> int:
@@ -205,7 +206,7 @@ class SpilledFrequencies:
 
 
 def observe_key_frequencies(
-    df: DataFrame, key: str, mask_keys: bool = False, max_keys: int | None = DEFAULT_MAX_KEYS, name: str = "n",
+    df: DataFrame, key: str, mask_keys: bool = False, max_keys: int | None = None, name: str = "n",
     spill_dir: str | None = None,
 ):
     """Rows per key (null is a key) counted as rows pass; keys shown or masked.
@@ -213,8 +214,9 @@ def observe_key_frequencies(
     Each task counts its batches with ``pyarrow.compute.value_counts`` and reports once, at the
     end of its partition, so a pass cut short (for example by a ``limit``) is not reported.
     With ``spill_dir`` the reports are files in that shared folder (see the module notes) and the
-    handle is a :class:`SpilledFrequencies`; otherwise an accumulator and a
-    :class:`FrequencyHandle` bounded by ``max_keys``.
+    handle is a :class:`SpilledFrequencies`, without a limit unless ``max_keys`` is given;
+    otherwise an accumulator and a :class:`FrequencyHandle`, held by the Spark driver and so bounded
+    by ``max_keys`` (``DEFAULT_MAX_KEYS`` unless given).
     """
     if spill_dir is not None:
         return _spilled_counts(df, key, mask_keys, spill_dir, max_keys, name)
@@ -256,24 +258,30 @@ def _spilled_counts(df: DataFrame, key: str, digest_keys: bool, spill_dir: str,
     position = df.columns.index(key)
 
     def count_partition(batches):
-        import pyarrow.compute as pc
+        import pyarrow as pa
         from pyspark import TaskContext
 
-        counts: dict = {}
+        def added_up(parts: list) -> pa.Table:
+            table = pa.concat_tables(parts).group_by("key").aggregate([("n", "sum")])
+            return table.select(["key", "n_sum"]).rename_columns(["key", "n"])
+
+        parts = [pa.table({"key": pa.array([], pa.string()), "n": pa.array([], pa.int64())})]
         for batch in batches:
-            column = batch.column(position)
-            if column.null_count:
-                k = _NULL_DIGEST.hex() if digest_keys else None
-                counts[k] = counts.get(k, 0) + column.null_count
-            for item in pc.value_counts(column.drop_null()).to_pylist():
-                k = _digest(item["values"]).hex() if digest_keys else item["values"]
-                counts[k] = counts.get(k, 0) + item["counts"]
+            keys = batch.column(position).cast(pa.string())
+            parts.append(added_up([pa.table({"key": keys, "n": pa.array([1] * len(keys), pa.int64())})]))
+            if sum(map(len, parts[1:])) > 2 * len(parts[0]) + 100_000:
+                parts = [added_up(parts)]
             yield batch
+        counts = added_up(parts)
+        keys = counts.column("key").to_pylist()
+        if digest_keys:  # once per distinct key of the partition
+            keys = [(_NULL_DIGEST if k is None else _digest(k)).hex() for k in keys]
         ctx = TaskContext.get()
-        _write_partition_counts(spill_dir, ctx.partitionId(), ctx.taskAttemptId(), list(counts), list(counts.values()))
+        _write_partition_counts(spill_dir, ctx.partitionId(), ctx.taskAttemptId(), keys, counts.column("n").to_pylist())
 
     out = df.mapInArrow(count_partition, schema)
-    return out, SpilledFrequencies(spill_dir, key, digest_keys, max_keys, name)
+    key_type = schema[key].dataType.simpleString()
+    return out, SpilledFrequencies(spill_dir, key, digest_keys, max_keys, name, key_type)
 
 
 def observe_distinct_keys_spilled(df: DataFrame, key: str, spill_dir: str) -> tuple[DataFrame, SpilledFrequencies]:

@@ -49,8 +49,8 @@ def register_summary(registers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     high, low = hll.inverse_power_sums(F.col("rnk"))
     return registers.groupBy(*by).agg(
         (F.lit(hll.REGISTERS) - F.count("idx")).cast("bigint").alias("empty_registers"),
-        high.alias("_high"),
-        low.alias("_low"),
+        F.coalesce(high, F.lit(0)).alias("_high"),
+        F.coalesce(low, F.lit(0)).alias("_low"),
     )
 
 

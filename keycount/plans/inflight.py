@@ -44,7 +44,7 @@ def observe_distinct_keys(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def observe_key_frequencies(spark: SparkSession, tables_dir: str, mask_keys: bool = False,
-                            max_keys: int | None = inflight.DEFAULT_MAX_KEYS, out_dir: str | None = None) -> DataFrame:
+                            max_keys: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Rows per user key of the copied rows; tasks spill their counts to a shared folder."""
     passed, handle = inflight.observe_key_frequencies(
         activity(spark, tables_dir), KEY, mask_keys, max_keys, spill_dir=new_work_dir(spark, "frequency-spill")

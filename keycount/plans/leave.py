@@ -61,7 +61,7 @@ def inflight_distinct_values(spark: SparkSession, csv_path: str, out_dir: str |
 
 
 def inflight_value_frequencies(spark: SparkSession, csv_path: str, mask_keys: bool = False,
-                               max_keys: int | None = inflight.DEFAULT_MAX_KEYS, out_dir: str | None = None) -> DataFrame:
+                               max_keys: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Rows per login handle counted while the rows pass into a Parquet copy."""
     passed, handle = inflight.observe_key_frequencies(
         leave_rows(spark, csv_path), "value", mask_keys, max_keys, spill_dir=new_work_dir(spark, "value-spill")

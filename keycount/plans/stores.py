@@ -1,19 +1,14 @@
 """Stored tables kept up to date batch by batch: daily sketches, frequency tables, ingestion.
 
-:class:`PartialStore` is the shared mechanism.  Every table row records ``through_batch``, the
-last batch merged into its partition.  Applying batch ``b`` merges its partial aggregate into the
-table partitions it touches that do not yet include ``b``: their rows and the partial are
-combined by the store's merge aggregates and written first to a staging folder made by this run
-(so the table is never overwritten while it is being read), then over just those partitions with
-dynamic partition overwrite; the staging folder is removed afterwards.  A marker records the
-batch as applied.  Re-applying a batch changes nothing, a run that stopped half way resumes
-partition by partition, and each batch reads only the partitions it touches, never the history
-of earlier batches.
+:class:`PartialStore` is the shared mechanism.  Each batch's partial aggregate is written once, to a
+folder of its own, and a marker then names that folder as the batch's current one; reading the table
+merges the current partials of all batches.  So batches may arrive in any order, a batch applied
+again replaces its own partial and nothing else, a run that stopped half way leaves the table as it
+was, and each batch costs as much as the batch.  Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,95 +24,58 @@ from keycount.sources.tables import ACTIVITY_SCHEMA, activity
 
 
 class PartialStore:
-    """A table kept up to date by merging per-batch partial aggregates into its partitions.
+    """A table kept as one partial aggregate per batch, merged when it is read.
 
-    ``merge()`` gives the aggregates that combine a partition's stored rows with the batch's rows
-    per key; the column ``_new`` (1 for the batch's rows, 0 for stored ones) lets a merge prefer
-    the batch, which turns the store into an upsert table.
+    ``merge()`` gives the aggregates that combine the rows of a key; the column ``_batch`` holds each
+    row's batch id, so that a merge can prefer the latest one, which turns the store into an upsert
+    table.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        part: str,
         partial_schema: T.StructType,
         keys: Sequence[str],
         merge: Callable[[], list[Column]],
-        one_file_per_partition: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.part = part
         self.partial_schema = partial_schema
         self.keys = list(keys)
         self.merge = merge
-        self.one_file_per_partition = one_file_per_partition
-
-    @property
-    def table_path(self) -> str:
-        return f"{self.path}/table"
-
-    @property
-    def markers_path(self) -> str:
-        return f"{self.path}/_applied"
-
-    def applied(self) -> set[str]:
-        """Ids of the batches already applied (one empty marker file each)."""
-        return set(_list_names(self.spark, self.markers_path))
-
-    def _stored(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.table_path):
-            return None
-        schema = T.StructType(list(self.partial_schema.fields) + [T.StructField("through_batch", T.StringType())])
-        return self.spark.read.schema(schema).option("basePath", self.table_path).parquet(self.table_path)
-
-    def apply(self, batch_id: str, partial: DataFrame) -> None:
-        """Merge the batch's partial into the partitions it touches, then record the batch."""
-        cols = [f.name for f in self.partial_schema.fields]
-        staging = f"{self.path}/_staging-{batch_id}-{uuid.uuid4().hex[:8]}"
-        batch_rows = partial.select(*cols)
-        stored = self._stored()
-        batch_rows = batch_rows.withColumn("_new", F.lit(1))
-        if stored is not None:
-            touched = batch_rows.select(self.part).distinct()
-            old = stored.join(touched, on=self.part, how="left_semi")
-            done = old.where(F.col("through_batch") >= F.lit(batch_id)).select(self.part).distinct()
-            pending = old.where(F.col("through_batch") < F.lit(batch_id)).select(*cols).withColumn("_new", F.lit(0))
-            batch_rows = pending.unionByName(batch_rows.join(done, on=self.part, how="left_anti"))
-        merged = (
-            batch_rows.groupBy(self.part, *self.keys)
-            .agg(*self.merge())
-            .withColumn("through_batch", F.lit(batch_id))
-        )
-        if self.one_file_per_partition:
-            # One task and one file per partition: without this every task would write a file
-            # into every partition it holds rows of.  Size partitions (days, key buckets) so that
-            # one fits in a task.
-            merged = merged.repartition(self.part)
-        if stored is None:
-            # Nothing is read from the table yet, so the first batch writes it directly.
-            source = merged
-        else:
-            merged.write.mode("errorifexists").parquet(staging)
-            source = self.spark.read.parquet(staging)
-        (
-            source.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.part)
-            .parquet(self.table_path)
-        )
-        if stored is not None:
-            _remove_own(self.spark, staging)
-        _touch(self.spark, f"{self.markers_path}/{batch_id}")
+
+    def _current(self) -> dict[str, tuple[int, int]]:
+        """Per applied batch: the version that counts and the number of rows it was made from."""
+        current: dict[str, tuple[int, int]] = {}
+        for name in _list_names(self.spark, f"{self.path}/_applied"):
+            batch_id, version, rows = name.rsplit("@", 2)
+            current[batch_id] = max(current.get(batch_id, (-1, 0)), (int(version), int(rows)))
+        return current
+
+    def applied(self) -> dict[str, int]:
+        """Ids of the batches already applied, with the number of rows each was made from."""
+        return {batch_id: rows for batch_id, (_, rows) in self._current().items()}
+
+    def _folder(self, batch_id: str, version: int) -> str:
+        return f"{self.path}/partials/{batch_id}@{version}"
+
+    def apply(self, batch_id: str, partial: DataFrame, rows: int = 0) -> None:
+        """Make ``partial`` the batch's part of the table; ``rows`` tells how many rows it sums up."""
+        version = self._current().get(batch_id, (-1, 0))[0] + 1
+        named = partial.select(*self.partial_schema.names).withColumn("_batch", F.lit(batch_id))
+        # A folder without a marker is left by a run that stopped half way.
+        named.write.mode("overwrite").parquet(self._folder(batch_id, version))
+        _touch(self.spark, f"{self.path}/_applied/{batch_id}@{version}@{rows}")
 
     def table(self) -> DataFrame:
         """The stored table, columns in the order of the partial schema."""
-        schema = T.StructType([f for f in self.partial_schema.fields])
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], schema)
-        return stored.select(*[f.name for f in schema.fields])
+        folders = [self._folder(batch_id, version) for batch_id, (version, _) in self._current().items()]
+        if not folders:
+            return self.spark.createDataFrame([], self.partial_schema)
+        schema = T.StructType([*self.partial_schema.fields, T.StructField("_batch", T.StringType())])
+        partials = self.spark.read.schema(schema).parquet(*folders)
+        return partials.groupBy(*self.keys).agg(*self.merge()).select(*self.partial_schema.names)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -132,12 +90,6 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created (never a path given by a caller)."""
-    p, fs = _hadoop_fs(spark, path)
-    fs.delete(p, True)
-
-
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
     p, fs = _hadoop_fs(spark, folder)
     if not fs.exists(p):
@@ -145,30 +97,27 @@ def _list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def batch_ids(df: DataFrame, batch: Column) -> list[str]:
-    """The distinct batch ids of ``df`` in order (one small value per batch)."""
-    return [r["b"] for r in df.select(batch.cast("string").alias("b")).distinct().orderBy("b").collect()]
+def batch_sizes(df: DataFrame, batch: Column) -> dict[str, int]:
+    """The rows of every batch id of ``df``, by id (one small value per batch)."""
+    return dict(df.groupBy(batch.cast("string").alias("b")).count().where("b is not null").orderBy("b").collect())
 
 
 def run_batches(store: PartialStore, rows: DataFrame, batch: Column, partial: Callable[[DataFrame], DataFrame],
                 stop_after: int | None = None, select: Callable[[str], Column] | None = None) -> list[str]:
-    """Apply every not yet applied batch of ``rows`` in order; returns the ids applied now.
+    """Apply every batch of ``rows`` that is new or has more rows than when it was applied.
 
     ``select(batch_id)`` gives the filter of one batch's rows.  It should be a plain range on a
     stored column (see :func:`ingest_day_range`) so the filter reaches the Parquet scan and each
     batch reads only the row groups that can hold it; the default compares ``batch`` itself.
     ``stop_after`` applies at most that many batches (a controlled stop, used to resume later).
+    Returns the ids applied now.
     """
     done = store.applied()
-    applied_now = []
-    for b in batch_ids(rows, batch):
-        if b in done:
-            continue
-        if stop_after is not None and len(applied_now) >= stop_after:
-            break
+    pending = {b: n for b, n in batch_sizes(rows, batch).items() if n > done.get(b, 0)}
+    applied_now = list(pending)[:stop_after]
+    for b in applied_now:
         condition = select(b) if select is not None else (batch.cast("string") == F.lit(b))
-        store.apply(b, partial(rows.where(condition)))
-        applied_now.append(b)
+        store.apply(b, partial(rows.where(condition)), pending[b])
     return applied_now
 
 
@@ -195,9 +144,9 @@ SKETCH_TABLE_SCHEMA = T.StructType(
 
 
 def daily_sketch_store(spark: SparkSession, path: str, precision: int = DEFAULT_PRECISION) -> PartialStore:
-    """Per-tenant daily sketches, partitioned by day; partials merge by sum and sketch union."""
+    """Per-tenant daily sketches; partials merge by sum and sketch union."""
     return PartialStore(
-        spark, path, "day", SKETCH_TABLE_SCHEMA, ["tenant"],
+        spark, path, SKETCH_TABLE_SCHEMA, ["tenant", "day"],
         lambda: [F.sum("rows").cast("bigint").alias("rows"), union_of(F.col("sketch")).alias("sketch")],
     )
 
@@ -223,11 +172,8 @@ def build_daily_sketch_store(spark: SparkSession, rows: DataFrame, path: str, pr
     return store.table()
 
 
-FREQUENCY_BUCKETS = 8
-
 FREQUENCY_SCHEMA = T.StructType(
     [
-        T.StructField("bucket", T.IntegerType()),
         T.StructField("user_key", T.StringType()),
         T.StructField("n", T.LongType()),
     ]
@@ -235,32 +181,25 @@ FREQUENCY_SCHEMA = T.StructType(
 
 
 def frequency_store(spark: SparkSession, path: str) -> PartialStore:
-    """Per-key frequency table, partitioned by a hash bucket of the key; partials add up."""
+    """Per-key frequency table; partials add up."""
     return PartialStore(
-        spark, path, "bucket", FREQUENCY_SCHEMA, ["user_key"],
+        spark, path, FREQUENCY_SCHEMA, ["user_key"],
         lambda: [F.sum("n").cast("bigint").alias("n")],
     )
 
 
-def frequency_partial(key: str = "user_key", buckets: int = FREQUENCY_BUCKETS) -> Callable[[DataFrame], DataFrame]:
+def frequency_partial(key: str = "user_key") -> Callable[[DataFrame], DataFrame]:
     def build(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.col(key).alias("user_key")).agg(F.count(F.lit(1)).alias("n")).withColumn(
-            "bucket", F.pmod(F.xxhash64("user_key"), F.lit(buckets)).cast("int")
-        )
+        return rows.groupBy(F.col(key).alias("user_key")).agg(F.count(F.lit(1)).alias("n"))
 
     return build
 
 
-def build_frequency_table(spark: SparkSession, rows: DataFrame, path: str, stop_after: int | None = None,
-                          buckets: int = FREQUENCY_BUCKETS) -> DataFrame:
-    """Upsert each UTC ingest day's per-key counts into the frequency table at ``path``.
-
-    The table is partitioned by ``buckets`` hash buckets of the key; choose enough buckets that
-    one bucket of the table fits comfortably in a task.  Keep the count fixed for a table.
-    """
+def build_frequency_table(spark: SparkSession, rows: DataFrame, path: str, stop_after: int | None = None) -> DataFrame:
+    """Upsert each UTC ingest day's per-key counts into the frequency table at ``path``."""
     store = frequency_store(spark, path)
-    run_batches(store, rows, ingest_day(), frequency_partial(buckets=buckets), stop_after, ingest_day_range())
-    return store.table().select("user_key", "n")
+    run_batches(store, rows, ingest_day(), frequency_partial(), stop_after, ingest_day_range())
+    return store.table()
 
 
 def daily_sketch_store_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -304,12 +243,14 @@ def sketch_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("tenant", F.col("days").cast("bigint").alias("days"), "merged_estimate")
 
 
-def ingest_activity(spark: SparkSession, source: str, table_path: str, key: str = "user_key") -> DataFrame:
+def ingest_activity(spark: SparkSession, source: str, table_path: str, key: str = "user_key",
+                    files_per_day: int = 4) -> DataFrame:
     """Load raw activity into a table partitioned by UTC event day, dropping exact repeats.
 
-    The metrics come from the writing pass itself: rows read are observed before
-    de-duplication, rows written and the distinct-user estimate after it.  The write replaces
-    the days it holds, so running it again over the same input leaves the table unchanged.
+    The distinct rows are staged first, and the metrics come from that pass: rows read are observed
+    before de-duplication, distinct rows and the distinct-user estimate after it.  Rows that the
+    table does not hold yet are then appended, so late deliveries add to their event day, and running a delivery
+    again leaves the table unchanged.  ``files_per_day`` spreads a day over that many tasks.
     """
     raw = spark.read.schema(ACTIVITY_SCHEMA).parquet(source)
     counted, read_handle = observe_row_count(raw, "rows_read")
@@ -317,17 +258,19 @@ def ingest_activity(spark: SparkSession, source: str, table_path: str, key: str
     written, write_handle = observe_approx_distinct(
         distinct, key, DEFAULT_PRECISION, name="distinct_users", rows_name="rows_written"
     )
-    (
-        written.withColumn("day", dates.utc_day(F.col("event_time")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table_path)
-    )
-    r = read_handle.values()
-    w = write_handle.values()
+    staged = new_work_dir(spark, "delivery")
+    written.write.parquet(staged)
+    fresh = spark.read.schema(ACTIVITY_SCHEMA).parquet(staged).withColumn("day", dates.utc_day(F.col("event_time")))
+    if path_exists(spark, table_path):
+        schema = T.StructType([*ACTIVITY_SCHEMA.fields, T.StructField("day", T.DateType())])
+        fresh = fresh.subtract(spark.read.schema(schema).parquet(table_path))
+    spread = fresh.repartition("day", F.pmod(F.xxhash64("event_id"), F.lit(files_per_day)))
+    spread.write.mode("append").partitionBy("day").parquet(table_path)
+    r = {"rows_read": 0, "rows_written": 0, "distinct_users": 0}  # an empty input reports nothing
+    if not raw.isEmpty():
+        r |= read_handle.values() | write_handle.values()
     return spark.createDataFrame(
-        [(r["rows_read"], w["rows_written"], w["distinct_users"])],
+        [(r["rows_read"], r["rows_written"], r["distinct_users"])],
         "rows_read bigint, rows_written bigint, distinct_users bigint",
     )
 

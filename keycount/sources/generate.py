@@ -20,8 +20,6 @@ CHUNK_ROWS = 1 << 18
 # Cut points and values of the skewed table: '21' with probability 0.5, '31' with 0.3, '41' with 0.2.
 SKEW_ITEMS = (("21", 0.5), ("31", 0.8), ("41", 1.0))
 
-BROADCAST_SPEC_ROWS = 1_000_000  # largest weight-spec table whose item lists are broadcast
-
 FILLER_MODULUS = 10_000  # filler columns hold four-digit integers 0..9999
 RANDOM_INT_MODULUS = 16_777_215  # random integers are drawn below 2^24 - 1
 
@@ -207,10 +205,6 @@ def weighted_tables(specs: DataFrame, rows: int = 10_000, seed: int = 42) -> Dat
     )
     draws = explode_rows(usable.withColumn("_n", F.lit(rows).cast("bigint")), "_n").select("spec", "id")
     draws = draws.withColumn("_u", hash32(F.concat_ws(":", F.lit(str(seed)), F.col("spec"), F.col("id").cast("string"))) / F.lit(float(1 << 32)))
-    # One row per usable spec, holding that spec's items: broadcast it when the spec table is
-    # within a checked bound, so a spec with many draws is not joined in a single task.
-    if specs.count() <= BROADCAST_SPEC_ROWS:
-        lists = F.broadcast(lists)
     joined = draws.join(lists, on="spec")
     hits = F.filter(F.col("_items"), lambda x: x["cum"] >= F.col("_u"))
     item = F.when(F.size(hits) > 0, hits[0]["item"]).otherwise(F.element_at(F.col("_items"), -1)["item"])

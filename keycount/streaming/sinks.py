@@ -2,8 +2,8 @@
 
 A micro-batch may be replayed after a failure with the same epoch id and the same rows.  Append
 sinks write an epoch's output under ``epoch=<id>`` with dynamic partition overwrite, so a replay
-replaces its own earlier attempt; the upsert table records, per bucket, the last epoch merged into
-it, so a replayed epoch is not merged twice.
+replaces its own earlier attempt; the upsert table keeps every epoch's rows under the epoch's id, so a
+replayed epoch is not merged twice.
 """
 
 from __future__ import annotations
@@ -36,27 +36,20 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
-def upsert_table(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int = 16):
+def upsert_table(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
     """A table sink kept up to date from update-mode output: each epoch's rows replace the stored
     rows of the same keys.
 
-    Rows are hash-bucketed by key; an epoch rewrites only the buckets it touches, through the
-    store's staging folder, and an epoch applied twice changes nothing.
+    An epoch writes only its own rows, in as many tasks as the stream has, and an epoch applied
+    twice replaces itself.  The latest epoch of each key is picked when the table is read.
     """
     from keycount.plans.stores import PartialStore
 
     values = [f.name for f in schema.fields if f.name not in keys]
-    stored_schema = T.StructType([T.StructField("_bucket", T.IntegerType())] + list(schema.fields))
-    store = PartialStore(
-        spark, path, "_bucket", stored_schema, list(keys),
-        lambda: [F.max_by(F.col(v), F.col("_new")).alias(v) for v in values],
-    )
+    latest = lambda: [F.max_by(F.struct(*values), F.col("_batch")).getField(v).alias(v) for v in values]
+    store = PartialStore(spark, path, schema, list(keys), latest)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-        store.apply(f"{int(epoch_id):012d}", batch.select(bucket.alias("_bucket"), *[f.name for f in schema.fields]))
-
-    def table() -> DataFrame:
-        return store.table().select(*[f.name for f in schema.fields])
+        store.apply(f"{int(epoch_id):012d}", batch)
 
-    return sink, table
+    return sink, store.table

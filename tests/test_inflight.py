@@ -103,3 +103,12 @@ def test_spilled_distinct_keys_and_bound(spark, scratch):
     passed.write.format("noop").mode("overwrite").save()
     with pytest.raises(inflight.TooManyKeysError):
         bounded.to_df(spark)
+
+
+def test_spilled_counts_of_number_keys(spark, scratch):
+    df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k bigint")
+    rows, handle = inflight.observe_key_frequencies(df, "k", spill_dir=scratch + "/spill")
+    rows.write.parquet(scratch + "/copy")
+    found = handle.to_df(spark)
+    assert found.schema["k"].dataType.simpleString() == "bigint"
+    assert {tuple(r) for r in found.collect()} == {(1, 2), (2, 1), (None, 1)}

@@ -58,3 +58,32 @@ def test_ingest_is_rerunnable(spark, scratch):
     m2 = stores.ingest_activity(spark, src, out).first()
     assert (m1["rows_read"], m1["rows_written"]) == (65, 60) and m1 == m2
     assert spark.read.parquet(out).count() == 60
+
+
+def test_batches_may_arrive_late_and_out_of_order(spark, scratch):
+    df = activity_rows(spark)
+    days = sorted(r[0] for r in df.select(stores.ingest_day().cast("string")).distinct().collect())
+    day = stores.ingest_day().cast("string")
+    path = scratch + "/late"
+    stores.build_daily_sketch_store(spark, df.where(day != days[2]), path)
+    stores.build_daily_sketch_store(spark, df, path)  # an earlier ingest day arrives last
+    assert estimate_table(stores.daily_sketch_store(spark, path).table()) == truth(df)
+    path = scratch + "/more"
+    stores.build_daily_sketch_store(spark, df.where("event_id % 3 > 0"), path)
+    stores.build_daily_sketch_store(spark, df, path)  # more rows for days that are already applied
+    assert estimate_table(stores.daily_sketch_store(spark, path).table()) == truth(df)
+
+
+def test_second_delivery_keeps_earlier_rows(spark, scratch):
+    df = activity_rows(spark)
+    df.where("event_id % 2 = 0").write.parquet(scratch + "/a")
+    df.where("event_id % 2 = 1 or event_id < 9").write.parquet(scratch + "/b")
+    for source in ("a", "b", "b"):
+        stores.ingest_activity(spark, f"{scratch}/{source}", scratch + "/table")
+    stored = spark.read.parquet(scratch + "/table")
+    assert sorted(r.event_id for r in stored.collect()) == list(range(60))
+
+
+def test_empty_delivery(spark, scratch):
+    activity_rows(spark).limit(0).write.parquet(scratch + "/none")
+    assert tuple(stores.ingest_activity(spark, scratch + "/none", scratch + "/table").first()) == (0, 0, 0)
