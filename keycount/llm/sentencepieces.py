@@ -5,6 +5,7 @@ from __future__ import annotations
 import codecs
 from array import array
 from collections.abc import Callable, Iterator
+from string import punctuation
 
 import pyarrow as pa
 import sentencepiece
@@ -63,6 +64,7 @@ class PieceTable:
                 self.halves[n] = halves
                 self.joined[halves] = n
         self.reachable = {p: n for p, n in self.number.items() if len(p) == 1 or self.halves[n][0] != n}
+        self.neighbours = {p[i : i + 2] for p in self.reachable for i in range(len(p) - 1)}
         self.beginnings = {p[:i] for p in self.reachable for i in range(len(p) + 1)}
 
     def _joined_spaces(self, n: int) -> list[int]:
@@ -184,7 +186,13 @@ def text_encoder(table: PieceTable) -> Callable[[str], bytes]:
         def __missing__(self, word: str) -> bytes:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
-            got = self[word] = array("i", encode(SPACE + word)).tobytes()
+            stem = word.rstrip(punctuation)
+            if stem and stem != word and stem[-1] + word[len(stem)] not in table.neighbours:
+                # No piece holds both characters, so the word and its punctuation stand apart.
+                got = self[stem] + array("i", encode(word[len(stem) :])).tobytes()
+            else:
+                got = array("i", encode(SPACE + word)).tobytes()
+            self[word] = got
             return got
 
     words = Remembered()
