@@ -5,6 +5,7 @@ from __future__ import annotations
 import codecs
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import accumulate, pairwise
 from string import punctuation
 
 import pyarrow as pa
@@ -183,7 +184,14 @@ def text_encoder(table: PieceTable) -> Callable[[str], bytes]:
     encode = word_encoder(table)
 
     class Remembered(dict):
+        def __init__(self, before: str):
+            super().__init__()
+            self.before = before
+
         def __missing__(self, word: str) -> bytes:
+            if lines_apart and "\n" in word:
+                first, *others = word.split("\n")
+                return newline.join([self[first], *map(continued.__getitem__, others)])
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             stem = word.rstrip(punctuation)
@@ -191,11 +199,13 @@ def text_encoder(table: PieceTable) -> Callable[[str], bytes]:
                 # No piece holds both characters, so the word and its punctuation stand apart.
                 got = self[stem] + array("i", encode(word[len(stem) :])).tobytes()
             else:
-                got = array("i", encode(SPACE + word)).tobytes()
+                got = array("i", encode(self.before + word)).tobytes()
             self[word] = got
             return got
 
-    words = Remembered()
+    lines_apart = not any("\n" in pair for pair in table.neighbours)  # no piece goes on over a line's end
+    newline = array("i", encode("\n")).tobytes()
+    words, continued = Remembered(SPACE), Remembered("")
     alone = array("i", encode(SPACE)).tobytes()
     gaps = [array("i", ids).tobytes() for ids in table.gaps]
 
@@ -274,7 +284,9 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                texts = pa.array([decode(ids or []) for ids in part.column(1).to_pylist()], pa.string())
+                ids = part.column(1).flatten().to_numpy().tolist()  # all rows' ids; much faster than row by row
+                ends = accumulate(part.column(1).value_lengths().fill_null(0).to_pylist(), initial=0)
+                texts = pa.array([decode(ids[a:b]) for a, b in pairwise(ends)], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "text"])
 
     schema = f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string"
