@@ -67,9 +67,6 @@ def _prepare(phrases: dict[str, str], notices: dict[str, str], errors_per_char:
             for piece in _pieces(notice, errors + 1):  # some piece survives that many errors
                 seeds.setdefault(piece, []).append((k, at))
                 at += len(piece)
-        seed = regex.compile("|".join(f"(?={regex.escape(p)})" for p in seeds)) if seeds else None
-        #: Seeds by their first characters, to name all that start at a hit.
-        by_start = [(piece, uses) for piece, uses in seeds.items()]
 
         def scan(text: str) -> tuple:
             low = text.encode(errors="surrogatepass").lower().decode(errors="surrogatepass")  # A-Z alone
@@ -85,7 +82,7 @@ def _prepare(phrases: dict[str, str], notices: dict[str, str], errors_per_char:
                 last_word = first + len(word.findall(low, found[0][1], found[-1][1]))
 
             windows: dict[int, list[tuple[int, int]]] = {}
-            for piece, uses in by_start:
+            for piece, uses in seeds.items():
                 hit = low.find(piece)
                 while hit >= 0:
                     for k, offset in uses:
@@ -98,9 +95,9 @@ def _prepare(phrases: dict[str, str], notices: dict[str, str], errors_per_char:
             score = 1.0 if found else 0.0
             for k, spans in windows.items():
                 label, length, _, pattern = fuzzy[k]
-                done = -1
+                done = 0  # the next notice may begin right here, inside a window that began earlier
                 for a, b in sorted(set(spans)):
-                    if a < done or not (m := pattern.search(low, a, b)):
+                    if b <= done or not (m := pattern.search(low, max(a, done), b)):
                         continue
                     near.append((label, *m.span()))
                     score = max(score, 1 - sum(m.fuzzy_counts) / length)

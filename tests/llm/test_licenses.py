@@ -48,5 +48,11 @@ def test_misspelt_notices_are_found_and_others_are_not(documents):
         assert (expected[r.doc_id] in labels) if expected[r.doc_id] else not labels, texts[r.doc_id]
 
 
+def test_misspelt_notices_side_by_side_are_all_found(documents):
+    notice = "gnu genral public license"
+    (row,) = licenses.find_licenses(documents([" ".join([notice] * 3)])).collect()
+    assert [(s.kind, s.start, s.end) for s in row.fuzzy if s.kind == "gpl"] == [("gpl", 26 * i, 26 * i + 25) for i in range(3)]
+
+
 def test_empty_table(documents):
     assert licenses.find_licenses(documents(["x"]).limit(0)).collect() == []
