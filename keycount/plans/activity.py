@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycount.functions import dates
-from keycount.operators import counting, exact, frequencies, registers, sketches
+from keycount.operators import cohorts, counting, exact, frequencies, overlap, people, registers, sketches
 from keycount.operators.dedup import first_delivery
 from keycount.sources.tables import activity
 
@@ -167,3 +167,18 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(delay < F.lit(0)).cast("bigint").alias("ingested_early"),
         F.floor(F.max(delay) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
     )
+
+
+def person_identity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user key: the person behind it, found through shared accounts, with the person's keys and accounts."""
+    return people.person_map(activity(spark, tables_dir), KEY, "account_id")
+
+
+def user_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant and week of first use: how many of those users are active in each later week."""
+    return cohorts.weekly_retention(activity(spark, tables_dir), KEY, "event_time", ["tenant"])
+
+
+def tenant_user_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of tenants: the users active in both and their share of all users of the two."""
+    return overlap.group_overlap(activity(spark, tables_dir), KEY, "tenant")

@@ -126,3 +126,36 @@ LATE_ARRIVALS = (
     f"count(*) FILTER (WHERE {_DELAY} < 0)::BIGINT AS ingested_early, "
     f"floor(max({_DELAY}) / 1000000)::BIGINT AS max_delay_seconds FROM activity GROUP BY ALL"
 )
+
+_WEEK = "date_trunc('week', make_timestamp(epoch_us(event_time)))::DATE"
+WEEKLY_RETENTION = (
+    f"WITH w AS (SELECT DISTINCT tenant, user_key, {_WEEK} AS week FROM activity WHERE user_key IS NOT NULL), "
+    "f AS (SELECT tenant, user_key, min(week) AS cohort_week FROM w GROUP BY ALL), "
+    "c AS (SELECT tenant, cohort_week, count(*) AS cohort_users FROM f GROUP BY ALL), "
+    f"g AS (SELECT c.*, unnest(range(((SELECT max({_WEEK}) FROM activity) - cohort_week) // 7 + 1)) AS later FROM c), "
+    "a AS (SELECT tenant, cohort_week, (week - cohort_week) // 7 AS later, count(*) AS n "
+    "FROM w JOIN f USING (tenant, user_key) GROUP BY ALL) "
+    "SELECT tenant, cohort_week, later::INT AS weeks_later, cohort_users, coalesce(n, 0) AS active_users, "
+    "coalesce(n, 0) / cohort_users AS retention FROM g LEFT JOIN a USING (tenant, cohort_week, later)"
+)
+
+USER_OVERLAP = (
+    "WITH u AS (SELECT DISTINCT tenant, user_key FROM activity), "
+    "t AS (SELECT tenant, count(user_key) AS n FROM u GROUP BY tenant), "
+    "s AS (SELECT a.tenant AS ta, b.tenant AS tb, count(*) AS n FROM u a JOIN u b USING (user_key) "
+    "WHERE a.tenant < b.tenant GROUP BY ALL) "
+    "SELECT a.tenant AS tenant_a, b.tenant AS tenant_b, coalesce(s.n, 0) AS shared_users, "
+    "a.n + b.n - coalesce(s.n, 0) AS all_users, coalesce(s.n, 0) / nullif(a.n + b.n - coalesce(s.n, 0), 0) AS overlap "
+    "FROM t a JOIN t b ON a.tenant < b.tenant LEFT JOIN s ON s.ta = a.tenant AND s.tb = b.tenant"
+)
+
+PEOPLE_BEHIND_KEYS = (
+    "WITH RECURSIVE k AS (SELECT DISTINCT user_key, account_id FROM activity WHERE user_key <> ''), "
+    "m AS (SELECT account_id, min(user_key) AS first FROM k WHERE account_id IS NOT NULL GROUP BY account_id), "
+    "l AS (SELECT DISTINCT user_key AS a, first AS b FROM k JOIN m USING (account_id)), "
+    "e AS (SELECT a, b FROM l UNION SELECT b, a FROM l), "
+    "r(a, b) AS (SELECT DISTINCT user_key, user_key FROM k UNION SELECT r.a, e.b FROM r JOIN e ON r.b = e.a), "
+    "p AS (SELECT a AS user_key, min(b) AS person FROM r GROUP BY a) "
+    "SELECT p.user_key, person, count(DISTINCT x.user_key) AS person_keys, count(DISTINCT account_id) AS person_accounts "
+    "FROM p JOIN (SELECT person, k.* FROM k JOIN p USING (user_key)) x USING (person) GROUP BY p.user_key, person"
+)

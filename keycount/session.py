@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -56,7 +56,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+class WorkTables:
+    """Intermediate tables of one job, each written once below the shared folder.
+
+    Reading a table back cuts the lineage, so a lost executor costs no earlier step, and it lets
+    Spark split a skewed join at run time, which it can't do behind an aggregation.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._folder = new_work_dir(spark, name)
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{len(self._written)}"
+        df.write.parquet(path)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._written.append((table, path))
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Delete the files of tables that this object wrote and that nothing reads any more."""
+        for path in (path for written, path in self._written for table in tables if table is written):
+            folder = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 __all__ = [
+    "WorkTables",
     "shared_dir",
     "new_work_dir",
     "local_path",
