@@ -130,6 +130,7 @@ class FrequencyHandle:
     mask_keys: bool
     max_keys: int
     name: str = "n"
+    key_type: T.DataType = T.StringType()
 
     def counts(self) -> dict:
         merged: dict = {}
@@ -142,7 +143,8 @@ class FrequencyHandle:
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         counts = self.counts()
-        schema = T.StructType([T.StructField(self.key, T.StringType()), T.StructField(self.name, T.LongType())])
+        key_type = T.StringType() if self.mask_keys else self.key_type
+        schema = T.StructType([T.StructField(self.key, key_type), T.StructField(self.name, T.LongType())])
         if self.mask_keys:
             rows = [(MASK, n) for n in counts.values()]
         else:
@@ -205,44 +207,59 @@ class SpilledFrequencies:
         return spark.read.schema("key string, n bigint").parquet(self.spill_dir).select("key").distinct().count()
 
 
+def _batch_totals(batch, key: int, weight: int | None):
+    """``key, n`` of one Arrow batch: its rows per key, or the sum of their weights (null adds 0)."""
+    import pyarrow as pa
+
+    keys = batch.column(key)
+    n = pa.array([1] * len(keys), pa.int64()) if weight is None else batch.column(weight).cast(pa.int64()).fill_null(0)
+    return _added_up([pa.table({"key": keys, "n": n})])
+
+
+def _added_up(tables: list):
+    """One table with a row per key from several tables ``key, n``."""
+    import pyarrow as pa
+
+    total = pa.concat_tables(tables).group_by("key").aggregate([("n", "sum")])
+    return total.select(["key", "n_sum"]).rename_columns(["key", "n"])
+
+
 def observe_key_frequencies(
     df: DataFrame, key: str, mask_keys: bool = False, max_keys: int | None = None, name: str = "n",
-    spill_dir: str | None = None,
+    spill_dir: str | None = None, weight: str | None = None,
 ):
     """Rows per key (null is a key) counted as rows pass; keys shown or masked.
 
-    Each task counts its batches with ``pyarrow.compute.value_counts`` and reports once, at the
-    end of its partition, so a pass cut short (for example by a ``limit``) is not reported.
+    With ``weight``, an integer column, its values are added up per key instead; a null weight adds 0.
+    Keys may be text or numbers and come back in their own type.
+
+    Each task adds up its batches with Arrow and reports once, at the end of its partition, so a
+    pass cut short (for example by a ``limit``) is not reported.
     With ``spill_dir`` the reports are files in that shared folder (see the module notes) and the
     handle is a :class:`SpilledFrequencies`, without a limit unless ``max_keys`` is given;
     otherwise an accumulator and a :class:`FrequencyHandle`, held by the Spark driver and so bounded
     by ``max_keys`` (``DEFAULT_MAX_KEYS`` unless given).
     """
     if spill_dir is not None:
-        return _spilled_counts(df, key, mask_keys, spill_dir, max_keys, name)
+        return _spilled_counts(df, key, mask_keys, spill_dir, max_keys, name, weight)
     spark = df.sparkSession
     max_keys = DEFAULT_MAX_KEYS if max_keys is None else max_keys
     acc = spark.sparkContext.accumulator({}, _PartitionCounts())
     schema = df.schema
-    position = df.columns.index(key)
+    position, weighed = df.columns.index(key), None if weight is None else df.columns.index(weight)
 
     def count_partition(batches):
-        import pyarrow.compute as pc
         from pyspark import TaskContext
 
         counts: dict = {}
         rows = 0
         for batch in batches:
             rows += batch.num_rows
-            column = batch.column(position)
-            nulls = column.null_count
-            if nulls:
-                k = None if not mask_keys else b"\x00null"
-                counts[k] = counts.get(k, 0) + nulls
-            for item in pc.value_counts(column.drop_null()).to_pylist():
-                value = item["values"]
-                k = _digest(value) if mask_keys else value
-                counts[k] = counts.get(k, 0) + item["counts"]
+            for item in _batch_totals(batch, position, weighed).to_pylist():
+                k = item["key"]
+                if mask_keys:
+                    k = _NULL_DIGEST if k is None else _digest(str(k))
+                counts[k] = counts.get(k, 0) + item["n"]
             if len(counts) > max_keys:
                 raise TooManyKeysError(f"a task saw more than max_keys={max_keys} distinct keys")
             yield batch
@@ -250,29 +267,26 @@ def observe_key_frequencies(
         acc.add({ctx.partitionId(): (rows, counts)})
 
     out = df.mapInArrow(count_partition, schema)
-    return out, FrequencyHandle(acc, key, mask_keys, max_keys, name)
+    return out, FrequencyHandle(acc, key, mask_keys, max_keys, name, schema[key].dataType)
 
 
-def _spilled_counts(df: DataFrame, key: str, digest_keys: bool, spill_dir: str, max_keys: int | None, name: str):
+def _spilled_counts(df: DataFrame, key: str, digest_keys: bool, spill_dir: str, max_keys: int | None, name: str,
+                    weight: str | None = None):
     schema = df.schema
-    position = df.columns.index(key)
+    position, weighed = df.columns.index(key), None if weight is None else df.columns.index(weight)
 
     def count_partition(batches):
         import pyarrow as pa
         from pyspark import TaskContext
 
-        def added_up(parts: list) -> pa.Table:
-            table = pa.concat_tables(parts).group_by("key").aggregate([("n", "sum")])
-            return table.select(["key", "n_sum"]).rename_columns(["key", "n"])
-
         parts = [pa.table({"key": pa.array([], pa.string()), "n": pa.array([], pa.int64())})]
         for batch in batches:
-            keys = batch.column(position).cast(pa.string())
-            parts.append(added_up([pa.table({"key": keys, "n": pa.array([1] * len(keys), pa.int64())})]))
+            totals = _batch_totals(batch, position, weighed)
+            parts.append(totals.set_column(0, "key", totals.column("key").cast(pa.string())))
             if sum(map(len, parts[1:])) > 2 * len(parts[0]) + 100_000:
-                parts = [added_up(parts)]
+                parts = [_added_up(parts)]
             yield batch
-        counts = added_up(parts)
+        counts = _added_up(parts)
         keys = counts.column("key").to_pylist()
         if digest_keys:  # once per distinct key of the partition
             keys = [(_NULL_DIGEST if k is None else _digest(k)).hex() for k in keys]

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from keycount.functions import classic_hll as hll
 from keycount.functions.hashing import hash32
+from keycount.operators.sketches import relative_error
 
 
-def register_rows(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+def register_rows(df: DataFrame, key: str, by: Sequence[str] = (), index_bits: int = hll.INDEX_BITS,
+                  rank_bits: int = hll.RANK_BITS) -> DataFrame:
     """Registers per group, plus a row with null ``idx`` for each group that has null keys.
 
     The null-index row adds nothing to an estimate (it is not counted as a register), so the
@@ -23,9 +25,10 @@ def register_rows(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     projection, and each task pre-aggregates to at most ``m`` rows per group.
     """
     by = list(by)
+    hll.check_widths(index_bits, rank_bits)
     hashed = df.select(*by, hash32(F.col(key).cast("string")).alias("_h"))
     h = F.col("_h")
-    ranked = hashed.select(*by, hll.register_index(h).alias("idx"), hll.register_rank(h).alias("rnk"))
+    ranked = hashed.select(*by, hll.register_index(h, index_bits).alias("idx"), hll.register_rank(h, index_bits, rank_bits).alias("rnk"))
     return ranked.groupBy(*by, "idx").agg(F.max("rnk").alias("rnk"))
 
 
@@ -44,25 +47,26 @@ def classic_registers(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFr
     )
 
 
-def register_summary(registers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def register_summary(registers: DataFrame, by: Sequence[str] = (), index_bits: int = hll.INDEX_BITS) -> DataFrame:
     """Per group: ``empty_registers`` and the exact integer sums behind the raw estimate."""
     high, low = hll.inverse_power_sums(F.col("rnk"))
     return registers.groupBy(*by).agg(
-        (F.lit(hll.REGISTERS) - F.count("idx")).cast("bigint").alias("empty_registers"),
+        (F.lit(1 << index_bits) - F.count("idx")).cast("bigint").alias("empty_registers"),
         F.coalesce(high, F.lit(0)).alias("_high"),
         F.coalesce(low, F.lit(0)).alias("_low"),
     )
 
 
-def estimates(registers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def estimates(registers: DataFrame, by: Sequence[str] = (), index_bits: int = hll.INDEX_BITS) -> DataFrame:
     """Per group: ``empty_registers``, ``raw`` and ``corrected`` estimates (double)."""
-    s = register_summary(registers, by)
-    raw = hll.raw_estimate(F.col("empty_registers"), F.col("_high"), F.col("_low"))
+    s = register_summary(registers, by, index_bits)
+    m = F.lit(1 << index_bits)
+    raw = hll.raw_estimate(F.col("empty_registers"), F.col("_high"), F.col("_low"), m)
     return s.select(
         *by,
         "empty_registers",
         raw.alias("raw"),
-    ).withColumn("corrected", hll.corrected_estimate(F.col("raw"), F.col("empty_registers")))
+    ).withColumn("corrected", hll.corrected_estimate(F.col("raw"), F.col("empty_registers"), m))
 
 
 def raw_estimate(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -71,12 +75,52 @@ def raw_estimate(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     return e.select(*by, "empty_registers", hll.floor_long(F.col("raw")).alias("raw_estimate"))
 
 
-def corrected_estimate(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+def corrected_estimate(df: DataFrame, key: str, by: Sequence[str] = (), index_bits: int = hll.INDEX_BITS,
+                       rank_bits: int = hll.RANK_BITS) -> DataFrame:
     """Per group: the range-corrected estimate, rounded down (0 for an all-null group)."""
-    e = estimates(register_rows(df, key, by), by)
+    e = estimates(register_rows(df, key, by, index_bits, rank_bits), by, index_bits)
     return e.select(*by, hll.floor_long(F.col("corrected")).alias("corrected"))
 
 
+def settings_sweep(df: DataFrame, key: str) -> DataFrame:
+    """``index_bits, rank_bits, exact, estimate, rel_error`` of every geometry beside the exact count.
+
+    Index bits run from 4 to 16, each with 15 rank bits and with all that the hash has left.  Keys are hashed
+    once, into the registers of the widest geometry (2^16 at most).  Those of every narrower one follow from
+    them: an index gives up its upper bits, which then are the lowest bits of the rank.
+    """
+    widest = 16
+    keys = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("k")).distinct()
+    h = F.col("h")
+    finest = keys.select(hash32(F.col("k")).alias("h")).select(
+        hll.register_index(h, widest).alias("idx"), hll.register_rank(h, widest, hll.HASH_BITS - widest).alias("rnk")
+    ).groupBy("idx").agg(F.max("rnk").alias("rnk"), F.count("*").alias("n"))
+
+    bits = F.explode(F.sequence(F.lit(4), F.lit(widest))).alias("index_bits")
+    given_up = F.expr("shiftright(idx, index_bits)")
+    rank = F.when(given_up > 0, hll.trailing_zeros(given_up) + 1).otherwise(F.col("rnk") + widest - F.col("index_bits"))
+    merged = finest.select("idx", "rnk", "n", bits).groupBy(
+        "index_bits", F.expr("idx & (shiftleft(1, index_bits) - 1)").alias("idx")
+    ).agg(F.max(rank).alias("full"), F.sum("n").alias("n"))
+    # A group of its own for every geometry, also if there are no keys.
+    settings = df.sparkSession.range(4, widest + 1).select(
+        F.col("id").cast("int").alias("index_bits"),
+        F.explode(F.array(F.lit(hll.RANK_BITS), F.lit(hll.HASH_BITS) - F.col("id").cast("int"))).alias("rank_bits"),
+    )
+    capped = settings.join(merged, "index_bits", "left").select(
+        "index_bits", "rank_bits", "idx", "n", F.least(F.col("full"), F.col("rank_bits") + 1).alias("rnk")
+    )
+    high, low = hll.inverse_power_sums(F.col("rnk"))
+    m = F.expr("shiftleft(1, index_bits)")
+    sums = capped.groupBy("index_bits", "rank_bits").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("exact"), F.count("idx").alias("filled"), F.coalesce(high, F.lit(0)).alias("high"), F.coalesce(low, F.lit(0)).alias("low")
+    ).withColumn("empty", m - F.col("filled"))
+    raw = sums.withColumn("raw", hll.raw_estimate(F.col("empty"), F.col("high"), F.col("low"), m))
+    estimate = hll.floor_long(hll.corrected_estimate(F.col("raw"), F.col("empty"), m))
+    found = raw.select("index_bits", "rank_bits", "exact", estimate.alias("estimate"))
+    return found.withColumn("rel_error", relative_error(F.col("estimate"), F.col("exact")))
+
+
 def merge_registers(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Registers of the union of the inputs: the per-``idx`` maximum."""
     union = tables[0]

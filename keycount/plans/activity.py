@@ -182,3 +182,8 @@ def user_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tenant_user_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair of tenants: the users active in both and their share of all users of the two."""
     return overlap.group_overlap(activity(spark, tables_dir), KEY, "tenant")
+
+
+def classic_hll_settings_sweep(spark: SparkSession, tables_dir: str, key: str = KEY) -> DataFrame:
+    """Exact distinct users beside classic HyperLogLog at every index width and two rank widths."""
+    return registers.settings_sweep(activity(spark, tables_dir), key)

@@ -63,7 +63,7 @@ ON_TIME_USERS_PER_TENANT_DAY = (
 
 OBSERVED_ROWS = "SELECT count(*)::BIGINT AS rows FROM activity"
 
-_ALPHA_M2_SCALED = repr(_hll.ALPHA * _hll.REGISTERS * _hll.REGISTERS * float(1 << 48))
+_ALPHA_M2_SCALED = repr(0.7213 / (1 + 1.079 / _hll.REGISTERS) * _hll.REGISTERS * _hll.REGISTERS * float(1 << 48))
 
 
 def registers_ctes(source: str, key: str, group: str) -> str:
@@ -159,3 +159,19 @@ PEOPLE_BEHIND_KEYS = (
     "SELECT p.user_key, person, count(DISTINCT x.user_key) AS person_keys, count(DISTINCT account_id) AS person_accounts "
     "FROM p JOIN (SELECT person, k.* FROM k JOIN p USING (user_key)) x USING (person) GROUP BY p.user_key, person"
 )
+
+_SWEEP_KEYS = "SELECT DISTINCT ('0x' || substr(md5(user_key), 1, 8))::BIGINT AS h, user_key FROM activity WHERE user_key IS NOT NULL"
+SETTINGS_SWEEP = (
+    f"WITH k AS ({_SWEEP_KEYS}), s AS (SELECT p, unnest([15, 32 - p]) AS r FROM (SELECT unnest(range(4, 17)) AS p)), "
+    "w AS (SELECT p, r, h % (1 << p) AS idx, (h >> p) % (1 << r) AS w FROM k CROSS JOIN s), "
+    "g AS (SELECT p, r, idx, max(CASE WHEN w = 0 THEN r + 1 ELSE 1 + bit_count((w & -w) - 1) END) AS rnk FROM w GROUP BY ALL), "
+    "e AS (SELECT p, r, (1 << p)::DOUBLE AS m, (1 << p) - count(*) AS v, sum(pow(2.0, -rnk)) + (1 << p) - count(*) AS total "
+    "FROM g GROUP BY p, r), "
+    "a AS (SELECT *, CASE p WHEN 4 THEN 0.673 WHEN 5 THEN 0.697 WHEN 6 THEN 0.709 ELSE 0.7213 / (1 + 1.079 / m) END * m * m / total AS raw FROM e), "
+    "f AS (SELECT p, r, (SELECT count(*) FROM k) AS exact, floor(CASE WHEN raw < 2.5 * m AND v > 0 THEN m * ln(m / v) "
+    "WHEN raw > 4294967296.0 / 30 THEN CASE WHEN raw < 4294967296.0 THEN -4294967296.0 * ln(1 - raw / 4294967296.0) END "
+    "ELSE raw END)::BIGINT AS estimate FROM a) "
+    "SELECT p::INT AS index_bits, r::INT AS rank_bits, exact, estimate, (estimate - exact) / nullif(exact, 0) AS rel_error FROM f"
+)
+
+BYTES_PER_ACCOUNT = "SELECT account_id, coalesce(sum(bytes), 0)::BIGINT AS total_bytes FROM activity GROUP BY account_id"

@@ -51,3 +51,14 @@ def observe_key_frequencies(spark: SparkSession, tables_dir: str, mask_keys: boo
     )
     _write(passed, out_dir or new_work_dir(spark, "observed-copy"))
     return handle.to_df(spark)
+
+
+def observe_account_bytes(spark: SparkSession, tables_dir: str, max_keys: int | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Bytes per account of the copied rows, added up in the copy's own pass; null is an account."""
+    passed, handle = inflight.observe_key_frequencies(
+        activity(spark, tables_dir), "account_id", max_keys=max_keys, name="total_bytes",
+        spill_dir=new_work_dir(spark, "bytes-spill"), weight="bytes",
+    )
+    _write(passed, out_dir or new_work_dir(spark, "observed-copy"))
+    return handle.to_df(spark)

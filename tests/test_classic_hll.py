@@ -129,3 +129,14 @@ def test_lineitem_order_keys_at_three_scales(spark, data_root):
         r = registers.raw_estimate(items, "k").first()
         c = registers.corrected_estimate(items, "k").first()
         assert (r["empty_registers"], r["raw_estimate"], c["corrected"]) == (empty, raw, corrected), sf
+
+
+def test_every_width_equals_registers_built_for_it(spark):
+    df = spark.createDataFrame([(str(i % 700),) for i in range(2000)] + [(None,), ("",)], "k string")
+    found = {(r.index_bits, r.rank_bits): r for r in registers.settings_sweep(df, "k").collect()}
+    assert len(found) == 26 and {r.exact for r in found.values()} == {701}
+    for index_bits, rank_bits in ((4, 28), (5, 15), (14, 15), (16, 16)):
+        alone = registers.corrected_estimate(df, "k", index_bits=index_bits, rank_bits=rank_bits).first()
+        assert found[index_bits, rank_bits].estimate == alone.corrected
+    nothing = registers.settings_sweep(df.limit(0), "k").collect()
+    assert {tuple(r)[2:] for r in nothing} == {(0, 0, None)} and len(nothing) == 26

@@ -112,3 +112,25 @@ def test_spilled_counts_of_number_keys(spark, scratch):
     found = handle.to_df(spark)
     assert found.schema["k"].dataType.simpleString() == "bigint"
     assert {tuple(r) for r in found.collect()} == {(1, 2), (2, 1), (None, 1)}
+
+
+@pytest.mark.parametrize("spilled", [True, False])
+def test_weights_are_added_up_per_number_key(spark, scratch, spilled):
+    data = [(1, 5), (1, None), (2, None), (None, 7), (None, 1), (-3, 2**40)]
+    df = spark.createDataFrame(data * 2, "k bigint, w bigint").repartition(3)
+    passed, handle = inflight.observe_key_frequencies(
+        df, "k", name="total", spill_dir=scratch + "/spill" if spilled else None, weight="w"
+    )
+    assert exchanges(passed) == exchanges(df)
+    passed.write.parquet(scratch + "/first")
+    passed.write.parquet(scratch + "/again")  # a repeated action counts once
+    assert spark.read.parquet(scratch + "/first").count() == 12
+    found = handle.to_df(spark)
+    assert found.dtypes == [("k", "bigint"), ("total", "bigint")]
+    assert {tuple(r) for r in found.collect()} == {(1, 10), (2, 0), (None, 16), (-3, 2**41)}
+
+
+def test_masked_counts_of_number_keys_without_a_folder(spark):
+    passed, handle = inflight.observe_key_frequencies(spark.createDataFrame([(1,), (1,), (None,)], "k bigint"), "k", mask_keys=True)
+    passed.write.format("noop").mode("overwrite").save()
+    assert sorted(map(tuple, handle.to_df(spark).collect())) == [("*" * 11, 1), ("*" * 11, 2)]
