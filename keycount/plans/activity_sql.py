@@ -175,3 +175,8 @@ SETTINGS_SWEEP = (
 )
 
 BYTES_PER_ACCOUNT = "SELECT account_id, coalesce(sum(bytes), 0)::BIGINT AS total_bytes FROM activity GROUP BY account_id"
+
+PSEUDONYMISED_ROWS = (
+    "SELECT event_id, event_time, ingest_time, tenant, sha256('demo-secret:user:' || user_key) AS user_ref, "
+    "sha256('demo-secret:account:' || account_id) AS account_ref, event_type, channel, bytes FROM activity"
+)

@@ -9,6 +9,7 @@ was, and each batch costs as much as the batch.  Nothing is ever overwritten or
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,6 +98,33 @@ def _list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+class ReplacedTable:
+    """A partitioned table that every write replaces as a whole.
+
+    Each write goes to a folder of its own, and a marker then makes it the current one.  So readers see
+    the old rows or the new ones, never both and never half of them, and no earlier file is touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def replace(self, df: DataFrame, partition_by: str) -> None:
+        """Write ``df``, partitioned by one of its columns, and make it the table's only content."""
+        versions = [int(name.split("@")[0]) for name in _list_names(self.spark, f"{self.path}/_current")]
+        name = f"{max(versions, default=0) + 1:09}@{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(partition_by).parquet(f"{self.path}/versions/{name}")
+        _touch(self.spark, f"{self.path}/_current/{name}")
+
+    def table(self) -> DataFrame:
+        names = _list_names(self.spark, f"{self.path}/_current")
+        if not names:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/{names[-1]}")
+        return rows.select(self.schema.names)
+
+
 def batch_sizes(df: DataFrame, batch: Column) -> dict[str, int]:
     """The rows of every batch id of ``df``, by id (one small value per batch)."""
     return dict(df.groupBy(batch.cast("string").alias("b")).count().where("b is not null").orderBy("b").collect())

@@ -6,8 +6,8 @@ Every column is read as text with an explicit or header-named schema (no type in
 * ``quote`` and ``escape`` are ``"`` (a quote inside a value is doubled), so quotes, commas and
   backslashes survive;
 * leading and trailing white space is kept (Spark trims it by default when writing);
-* ``multiLine`` lets quoted values hold newlines.  A multi-line file is read by one task, so
-  large inputs should come as many files;
+* quoted values may hold line breaks.  Such a file can't be split and is read by one task.  Readers find out
+  with a quick scan (see :func:`holds_line_breaks`) whether there are any; all other files are read by many tasks;
 * an unquoted empty field is null and a quoted empty field ``""`` is the empty string.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A null marker that never occurs in text, so only unquoted empty fields read as null.
@@ -30,10 +31,21 @@ _COMMON = {
 }
 
 
-def _reader(spark: SparkSession):
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a value in the CSV files may hold a line break.
+
+    The line that opens such a value has an odd number of quotes, as quotes inside a value are doubled.  A
+    carriage return counts as a line break too, wherever it stands.  All lines are scanned, by many tasks.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not lines.where((quotes % 2 == 1) | F.col("value").contains("\r")).isEmpty()
+
+
+def _reader(spark: SparkSession, multi_line: bool = True):
     return (
         spark.read.options(**_COMMON)
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("nullValue", _NULL_MARKER)
         .option("mode", "FAILFAST")
     )
@@ -45,7 +57,7 @@ def text_schema(names: Sequence[str]) -> T.StructType:
 
 def read_csv_positional(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Header-less CSV: the first line is data; columns are named by position, all text."""
-    return _reader(spark).option("header", "false").schema(text_schema(names)).csv(path)
+    return _reader(spark, holds_line_breaks(spark, path)).option("header", "false").schema(text_schema(names)).csv(path)
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
@@ -56,7 +68,7 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
 def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header line: names come from the header, every column is text."""
     names = header_names(spark, path)
-    return _reader(spark).option("header", "true").schema(text_schema(names)).csv(path)
+    return _reader(spark, holds_line_breaks(spark, path)).option("header", "true").schema(text_schema(names)).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
