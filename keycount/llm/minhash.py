@@ -90,7 +90,8 @@ def colliding(
     The rows are ordered by key; ``lists`` carries the last list over to the next call.  A list is not compared
     pair by pair, only with its leaders: a set that no leader is close to becomes one.  The number of
     differing coordinates obeys the triangle inequality, so two sets that agree on ``needed`` coordinates are
-    both linked to the leader of the first of them.
+    both close enough to the leader of the first of them.  Only links that connect two groups of the list are
+    returned, so there are never more of them than twice the sets.
     """
     near, far = (COORDINATES - needed) // 2, (COORDINATES - needed) + (COORDINATES - needed) // 2
     a, b = [], []
@@ -100,17 +101,22 @@ def colliding(
     worth[[0, -1]] = True  # these lists may have begun earlier or go on
     for start, end in zip(starts[worth].tolist(), ends[worth].tolist(), strict=True):
         if lists.get("key") != keys[start]:
-            lists.update(key=keys[start], n=0, ids=[], marks=np.empty((16, COORDINATES), np.uint8))
+            lists.update(key=keys[start], n=0, ids=[], marks=np.empty((16, COORDINATES), np.uint8), group=np.empty(16, np.int64))
         for i in range(start, end):
             n = lists["n"]
             differing = np.count_nonzero(lists["marks"][:n] != marks[i], axis=1)
-            for leader in np.flatnonzero(differing <= far).tolist():
+            close = np.flatnonzero(differing <= far)
+            groups, one_each = np.unique(lists["group"][close], return_index=True)
+            for leader in close[one_each].tolist():
                 a.append(lists["ids"][leader])
                 b.append(ids[i])
+            if len(groups) > 1:
+                lists["group"][:n][np.isin(lists["group"][:n], groups)] = groups[0]
             if not n or differing.min() > near:
                 if n == len(lists["marks"]):
-                    lists["marks"] = np.concatenate((lists["marks"], np.empty_like(lists["marks"])))
-                lists["marks"][n] = marks[i]
+                    for name in ("marks", "group"):
+                        lists[name] = np.concatenate((lists[name], np.empty_like(lists[name])))
+                lists["marks"][n], lists["group"][n] = marks[i], groups[0] if len(groups) else n
                 lists["ids"].append(ids[i])
                 lists["n"] = n + 1
     return a, b
