@@ -44,5 +44,4 @@ def activity_pseudonymised_export(spark: SparkSession, tables_dir: str, secret:
     """
     export = ReplacedTable(spark, out_dir or new_work_dir(spark, "pseudonymised"), PSEUDONYMISED_SCHEMA)
     rows = pseudonymise_activity(activity(spark, tables_dir), secret)
-    export.replace(rows.withColumn("day", utc_day(F.col("event_time"))), partition_by="day")
-    return export.table()
+    return export.replace(rows.withColumn("day", utc_day(F.col("event_time"))), partition_by="day")

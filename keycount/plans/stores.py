@@ -110,12 +110,13 @@ class ReplacedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def replace(self, df: DataFrame, partition_by: str) -> None:
+    def replace(self, df: DataFrame, partition_by: str) -> DataFrame:
         """Write ``df``, partitioned by one of its columns, and make it the table's only content."""
         versions = [int(name.split("@")[0]) for name in _list_names(self.spark, f"{self.path}/_current")]
         name = f"{max(versions, default=0) + 1:09}@{uuid.uuid4().hex[:12]}"
         df.write.partitionBy(partition_by).parquet(f"{self.path}/versions/{name}")
         _touch(self.spark, f"{self.path}/_current/{name}")
+        return self.table()
 
     def table(self) -> DataFrame:
         names = _list_names(self.spark, f"{self.path}/_current")
