@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from itertools import accumulate, pairwise
 from string import punctuation
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from keycount.llm.texts import ROWS_AT_ONCE, texts_of
 
 SPACE = "▁"
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 _UNKNOWN = -1
 
 
@@ -236,13 +237,20 @@ def text_encoder(table: PieceTable) -> Callable[[str], bytes]:
     return whole_text
 
 
-def text_decoder(table: PieceTable) -> Callable[[list[int]], str]:
-    """A function from ids to the text; each byte that is no valid UTF-8 becomes U+FFFD."""
-    surface = table.surface
+def id_decoder(table: PieceTable) -> Callable[[pa.ListArray], list[str]]:
+    """A function from a batch of id lists to their texts; each byte that is no valid UTF-8 becomes U+FFFD.
+
+    Arrow looks up the bytes of all ids of the batch at once and puts them side by side.
+    """
+    surface = pa.array(table.surface, pa.large_binary())
     codecs.register_error("each_byte", lambda error: ("\ufffd", error.start + 1))
 
-    def decode(ids: list[int]) -> str:
-        return b"".join(map(surface.__getitem__, ids)).decode(errors="each_byte").removeprefix(" ")
+    def decode(ids: pa.ListArray) -> list[str]:
+        pieces = surface.take(ids.flatten())
+        _, offsets, found = pieces.buffers()
+        starts, text = np.frombuffer(offsets, np.int64), memoryview(found or b"")
+        ends = accumulate(ids.value_lengths().fill_null(0).to_pylist(), initial=pieces.offset)
+        return [str(text[a:b], "utf-8", "each_byte").removeprefix(" ") for a, b in pairwise(starts[list(ends)].tolist())]
 
     return decode
 
@@ -280,13 +288,11 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     table = PieceTable(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = text_decoder(table)
+        decode = id_decoder(table)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                ids = part.column(1).flatten().to_numpy().tolist()  # all rows' ids; much faster than row by row
-                ends = accumulate(part.column(1).value_lengths().fill_null(0).to_pylist(), initial=0)
-                texts = pa.array([decode(ids[a:b]) for a, b in pairwise(ends)], pa.string())
+                texts = pa.array(decode(part.column(1)), pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "text"])
 
     schema = f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string"
