@@ -59,7 +59,8 @@ def _prepare() -> Callable[[str], tuple[list[tuple[str, int, int]]]]:
                 if at >= address_end:
                     if match := address.match(text, at):
                         address_end = match.end()
-                        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+                        parts = (part.lstrip("0") for part in match[0].split("."))
+                        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
                             keep("ip", at, address_end)
                     else:  # the rest of these digits starts no address either
                         address_end = digits.match(text, at).end()

@@ -55,3 +55,10 @@ def test_masking_and_empty_table(documents):
     masked = {r.doc_id: r.text for r in pii.masked_texts(docs, pii.find_personal_data(docs), "[x]").collect()}
     assert masked == {0: "write [x] or [x]!", 1: "", 2: "nothing"}
     assert pii.find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_addresses_with_endless_zeros(documents):
+    zeros = "0" * 5000  # more digits than Python turns into a number
+    texts = [f"{zeros}.1.1.1", f"{zeros}7.{zeros}255.1.1", f"{zeros}256.1.1.1"]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in pii.find_personal_data(documents(texts)).collect()}
+    assert [("ip" in found[i]) for i in range(3)] == [True, True, False]
