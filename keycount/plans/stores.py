@@ -140,9 +140,14 @@ def run_batches(store: PartialStore, rows: DataFrame, batch: Column, partial: Ca
     batch reads only the row groups that can hold it; the default compares ``batch`` itself.
     ``stop_after`` applies at most that many batches (a controlled stop, used to resume later).
     Returns the ids applied now.
+
+    ``rows`` has to be the whole log of every batch in it.  A batch with fewer rows than before can't be that, and
+    is an error before anything is written: its rows would otherwise be lost or replace the earlier ones.
     """
-    done = store.applied()
-    pending = {b: n for b, n in batch_sizes(rows, batch).items() if n > done.get(b, 0)}
+    done, sizes = store.applied(), batch_sizes(rows, batch)
+    if partial_logs := sorted(b for b, n in sizes.items() if n < done.get(b, 0)):
+        raise ValueError(f"batches have fewer rows than when they were applied: {', '.join(partial_logs)}")
+    pending = {b: n for b, n in sizes.items() if n > done.get(b, 0)}
     applied_now = list(pending)[:stop_after]
     for b in applied_now:
         condition = select(b) if select is not None else (batch.cast("string") == F.lit(b))

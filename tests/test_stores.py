@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from keycount.plans import stores
@@ -87,3 +88,13 @@ def test_second_delivery_keeps_earlier_rows(spark, scratch):
 def test_empty_delivery(spark, scratch):
     activity_rows(spark).limit(0).write.parquet(scratch + "/none")
     assert tuple(stores.ingest_activity(spark, scratch + "/none", scratch + "/table").first()) == (0, 0, 0)
+
+
+def test_a_partial_log_is_refused(spark, scratch):
+    df = activity_rows(spark)
+    before = estimate_table(stores.build_daily_sketch_store(spark, df, scratch + "/store"))
+    day = df.groupBy(stores.ingest_day().alias("d")).count().where("count > 1").first().d
+    some = df.where(stores.ingest_day() == F.lit(day)).limit(1)
+    with pytest.raises(ValueError, match=str(day)):
+        stores.build_daily_sketch_store(spark, some, scratch + "/store")
+    assert estimate_table(stores.daily_sketch_store(spark, scratch + "/store").table()) == before
