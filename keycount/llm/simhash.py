@@ -60,37 +60,47 @@ def _variants(value: F.Column, first_bit: int, width: int, number: int) -> list[
     return [key + F.lit((number * (width + 1) + i) << width) for i, key in enumerate(keys)]
 
 
+def _near(indexed: DataFrame, max_distance: int) -> DataFrame:
+    """Fingerprints of one ``key`` and ``part`` that differ in few bits."""
+    a, b = indexed.alias("a"), indexed.alias("b")
+    differing = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
+    near = (
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.part") == F.col("b.part"))
+        & (F.col("a.fingerprint") < F.col("b.fingerprint"))
+        & (differing <= max_distance)
+    )
+    return a.join(b, near).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
+
+
 def link_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints that differ in 1 to ``max_distance`` bits.
 
     A fingerprint is cut into so few segments that two linked ones differ by at most one bit in one
     of them.  Each segment is indexed as it is and with every single bit left out; an equality join
     on these variants finds the candidates and the bit distance confirms them.  A key with more than
-    ``BUCKET_ROWS`` fingerprints is split by the variants of narrower segments, whose number follows
-    from the same argument, so that no link is lost and no bucket is compared in full.
+    ``BUCKET_ROWS`` fingerprints is split by the variants of half segments outside its own one, whose
+    bits its fingerprints share.  These are enough for the same argument, so no link is lost.
     """
     segments = max(2, max_distance // 2 + 1)
     width = BITS // segments
     value = F.col("fingerprint")
     keys = [k for s in range(segments) for k in _variants(value, s * width, width, s)]
-    indexed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+    # A stated number of partitions isn't merged: few distinct fingerprints still give many index rows.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("fingerprint").repartition(tasks, "fingerprint").distinct()
+    indexed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
     indexed = indexed.withColumn("part", F.lit(0).cast("bigint"))
     hot = indexed.groupBy("key").count().where(F.col("count") > BUCKET_ROWS).select("key")
     hot = stored(hot)
     if not hot.isEmpty():
-        narrow = BITS // (2 * segments)
-        parts = [k for s in range(2 * segments) for k in _variants(value, s * narrow, narrow, s)]
-        split = indexed.join(hot, "key", "left_semi").withColumn("part", F.explode(F.array(*parts)))
+        half, own = width // 2, F.floor(F.shiftright("key", width) / (width + 1))
+        halves = [_variants(value, h // 2 * width + h % 2 * half, half, h) for h in range(2 * segments)]
+        others = [F.array(*(k for h, keys in enumerate(halves) if h // 2 != s for k in keys)) for s in range(segments)]
+        parts = F.coalesce(*(F.when(own == s, keys) for s, keys in enumerate(others)))
+        split = indexed.join(hot, "key", "left_semi").withColumn("part", F.explode(parts))
         indexed = indexed.join(hot, "key", "left_anti").unionByName(split)
-    a, b = indexed.alias("a"), indexed.alias("b")
-    differing = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    near = (
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.part") == F.col("b.part"))
-        & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-        & (differing <= max_distance)
-    )
-    return a.join(b, near).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
+    return _near(indexed, max_distance)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

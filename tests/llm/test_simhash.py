@@ -74,6 +74,18 @@ def test_links_lose_nothing(spark, monkeypatch):
     assert _links(spark, values, 3) == expected
 
 
+def test_fingerprints_that_share_half_of_their_bits_fall_into_small_parts(spark, monkeypatch):
+    rng = random.Random(9)
+    values = {0x1234ABCD << 32 | rng.getrandbits(32) for _ in range(3000)}
+    planted = {v ^ 0b10000000010000000000000001 for v in list(values)[:50]}
+    parts = []
+    monkeypatch.setattr(simhash, "_near", lambda indexed, *_, real=simhash._near: parts.append(indexed) or real(indexed, *_))
+    found = _links(spark, values | planted, 3)
+    ordered = sorted(values | planted)
+    assert found == {frozenset((a, b)) for i, a in enumerate(ordered) for b in ordered[i + 1 :] if (a ^ b).bit_count() <= 3}
+    assert parts[0].groupBy("key", "part").count().agg({"count": "max"}).first()[0] < 100
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, 100 + i) for i in range(30)]
