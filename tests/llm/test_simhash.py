@@ -86,6 +86,12 @@ def test_fingerprints_that_share_half_of_their_bits_fall_into_small_parts(spark,
     assert parts[0].groupBy("key", "part").count().agg({"count": "max"}).first()[0] < 100
 
 
+def test_index_rows_are_not_gathered_for_a_broadcast(spark):
+    links = simhash.link_fingerprints(spark.createDataFrame([(v,) for v in (1, 3, 2**40 - 1)], "fingerprint bigint"))
+    assert [tuple(r) for r in links.collect()] == [(1, 3)]
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, 100 + i) for i in range(30)]
