@@ -42,3 +42,11 @@ def test_any_ids_decode_as_in_the_library(spark, model_file):
 
 def test_empty_table(documents, model_file):
     assert sentencepieces.encode_texts(documents(["x"]).limit(0), model_file).collect() == []
+
+
+def test_long_words_are_not_remembered(model_file):
+    encode = sentencepieces.text_encoder(sentencepieces.PieceTable(model_file))
+    rng = random.Random(8)
+    encode(" ".join(["short", *("".join(rng.choices("abcdefgh", k=20_000)) for _ in range(3))]))
+    remembered = [word for cell in encode.__closure__ if isinstance(cell.cell_contents, dict) for word in cell.cell_contents]
+    assert remembered == ["short"]
