@@ -62,6 +62,20 @@ def test_short_lines_of_code_stay(documents):
     found = {r.doc_id: (r.text, r.removed_runs) for r in lines.without_repeated_lines(documents(texts)).collect()}
     assert found[0] == (texts[0], None) and found[1] == (texts[1], None)
     assert found[2][0] == texts[2] and found[3][0].endswith("y") and "Permission" not in found[3][0]
+    assert found[3][0] == f"{code[1]}y"  # the code after the notice stands elsewhere, but not after it
+
+
+def test_common_short_lines_are_cut_only_where_their_order_repeats(documents):
+    short = [f"step {i};" for i in range(8)]
+    texts = [*short, "\n".join(short), "\n".join(reversed(short)), "\n".join(["x", *short[1:7], "y"]), "\n".join(["x", *short[:4], "y"])]
+    found = {r.doc_id: r.text for r in lines.without_repeated_lines(documents(texts)).collect()}
+    assert found == dict(enumerate(texts)) | {10: "x\ny"}
+
+
+def test_rows_with_one_id_lose_their_own_copies_only(documents):
+    long = "a line of more than thirty characters in all, white space not counted"
+    docs = documents([long, f"x\n{long}", "other\nwords"], ids=[1, 2, 2])
+    assert {r.text for r in lines.without_repeated_lines(docs).collect()} == {long, "x", "other\nwords"}
 
 
 def test_repeated_rows_and_empty_table(documents):
