@@ -36,7 +36,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut repeated runs of lines out of all but their first place; drop texts that held nothing else."""
+    """Cut runs of lines out of all but the first place that holds them whole; drop texts that held nothing else."""
     cut = lines.without_repeated_lines(docs)
     emptied = F.col("removed_runs").isNotNull() & (F.trim("text") == "")
     return cut.where(~emptied).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
