@@ -108,8 +108,36 @@ def test_finds_pairs_among_many_texts_with_one_quote(documents):
             pairs.add(frozenset((len(texts), len(texts) + 1)))
             texts.append(" ".join(prose(30) + changed + prose(30)))
         texts.append(" ".join(prose(30) + own + prose(30)))
-    found = _linked(passages.shared_passages(documents(texts)).collect())
-    assert found <= pairs and len(found) >= 0.9 * len(pairs)
+    assert _linked(passages.shared_passages(documents(texts)).collect()) == pairs
+
+
+def test_groups_hold_all_similar_texts_with_one_quote(documents):
+    rng = random.Random(23)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    quote, texts, family = prose(26), [], {}
+    for _ in range(60):
+        one, two, three, first = prose(30), prose(30), prose(30), len(texts)
+        changed = [*two[:-12], "other", *two[-11:]]
+        # Each is similar to the next one, on the left or on the right of the quote.
+        for before, after in ((one, prose(30)), (one, three), (two, three), (changed, prose(30))):
+            family[len(texts)] = first
+            texts.append(" ".join(prose(60) + before + quote + after + prose(60)))
+    order = rng.sample(range(len(texts)), len(texts))
+    rows = passages.shared_passages(documents([texts[i] for i in order])).collect()
+    smallest = {}
+    for i, text in enumerate(order):
+        smallest.setdefault(family[text], i)
+    assert {r.doc_id: r.group_id for r in rows} == {i: smallest[family[text]] for i, text in enumerate(order)}
+
+
+def test_finds_a_changed_repeat_beside_the_passage_that_another_text_holds(documents):
+    rng = random.Random(24)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = prose(200)
+    repeat = [*passage[70:100], "other", *passage[101:130]]
+    texts = [" ".join(passage + prose(200) + repeat + prose(60)), " ".join(prose(60) + passage)]
+    rows = passages.shared_passages(documents(texts)).collect()
+    assert any(r.start <= 400 and r.end >= 460 for r in rows if r.doc_id == 0)
 
 
 def test_separate_passages_have_separate_rows_and_one_group(documents):
