@@ -151,6 +151,25 @@ def test_separate_passages_have_separate_rows_and_one_group(documents):
     assert {r.doc_id: r.group_id for r in rows} == {4: 4, 5: 4, 6: 4}
 
 
+def test_texts_with_half_a_passage_in_common_are_not_searched_in_full(monkeypatch):
+    rng = np.random.default_rng(25)
+    quote, n = rng.integers(0, 2**16, 30), 120
+    near = [np.concatenate((rng.integers(0, 2**16, 104), quote, rng.integers(0, 2**16, 74))).astype("<u2") for _ in range(n)]
+    near[70] = near[20].copy()
+    near[70][:60] = 7
+    searched, search = [], passages._common_stretch
+
+    def counted(shingles, valid, a, b, least, share):
+        searched.extend(zip(a.tolist(), b.tolist(), strict=True))
+        return search(shingles, valid, a, b, least, share)
+
+    monkeypatch.setattr(passages, "_common_stretch", counted)
+    docs = np.arange(n)
+    found = passages.similar_places(np.full(n, 5), docs, docs, np.full(n, 500), [x.tobytes() for x in near], 104, 5, 46, 8 / 9)
+    assert {tuple(sorted(pair)) for pair in found[:2].T.tolist()} == {(20, 70)}
+    assert len(searched) < 10
+
+
 def test_windows_of_a_repeated_word_take_linear_time():
     assert len(passages.compact_windows(np.zeros(10**6, np.uint64), 21)) == 10**6 - 20
 
