@@ -1,5 +1,6 @@
 import os
 import random
+from array import array
 
 import pytest
 import sentencepiece
@@ -50,3 +51,22 @@ def test_long_words_are_not_remembered(model_file):
     encode(" ".join(["short", *("".join(rng.choices("abcdefgh", k=20_000)) for _ in range(3))]))
     remembered = [word for cell in encode.__closure__ if isinstance(cell.cell_contents, dict) for word in cell.cell_contents]
     assert remembered == ["short"]
+
+
+def test_new_words_of_many_texts_are_encoded_together(model_file, monkeypatch):
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    rng = random.Random(9)
+    words = ["".join(rng.choices("aeinrst.,éè", k=rng.randint(1, 30))) for _ in range(3000)]
+    texts = [rng.choice([" ", "  ", "\n"]).join(rng.choices(words, k=40)) for _ in range(300)]
+    single = []
+
+    def counted(table, encoder=sentencepieces.word_encoder):
+        encode = encoder(table)
+        return lambda word: single.append(word) or encode(word)
+
+    monkeypatch.setattr(sentencepieces, "word_encoder", counted)
+    table = sentencepieces.PieceTable(model_file)
+    encode = sentencepieces.batch_encoder(table, sentencepieces.Merges(table))
+    found = [array("i", ids).tolist() for ids in encode(texts)]
+    assert found == library.encode(texts)
+    assert set(single) <= {"▁", "\n"}
